@@ -29,34 +29,49 @@ BOUNDS_ROW_BYTES = 64 + 8 * DEFAULT_BUCKETS
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def value_ranks(values: DataFrame, group: str, value: str, weight: str | None = None,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per distinct (group, value): n_equal, n_less and n_group (sums of weights).
-
-    Rows with a null group or value are ignored.
+def cumulative_by_value(values: DataFrame, groups: list[str], value: str, weights: dict[str, F.Column],
+                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per distinct (groups..., value): for each weight ``w``, ``eq_w`` (sum at the
+    value), ``less_w`` (sum over smaller values of the group) and ``tot_w``
+    (sum over the group). Rows with a null group or value are ignored.
     """
-    w = F.col(weight) if weight else F.lit(1)
-    counts = (values.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
-              .groupBy(group, value).agg(F.sum(w).cast("bigint").alias("n_equal")))
+    if not groups:
+        out = cumulative_by_value(values.withColumn("_all", F.lit(0)), ["_all"], value, weights, buckets)
+        return out.drop("_all")
+    present = F.col(value).isNotNull()
+    for g in groups:
+        present = present & F.col(g).isNotNull()
+    counts = (values.filter(present).groupBy(*groups, value)
+              .agg(*[F.sum(w).alias(f"eq_{name}") for name, w in weights.items()]))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
+    bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
     bounds = maybe_broadcast(bounds, BOUNDS_ROW_BYTES, BROADCAST_BYTES)
-    bucketed = counts.join(bounds, group).select(
-        group, value, "n_equal",
-        F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket"))
-    in_bucket = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.withColumn("_below_in_bucket", F.sum("n_equal").over(in_bucket) - F.col("n_equal"))
-    per_bucket = bucketed.groupBy(group, "_bucket").agg(F.sum("n_equal").alias("_bucket_n"))
-    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(group)
+    bucketed = counts.join(bounds, groups).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = bucketed.select("*", *[(F.sum(f"eq_{n}").over(in_bucket) - F.col(f"eq_{n}")).alias(f"_below_{n}")
+                                    for n in weights])
+    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(f"eq_{n}").alias(f"_bn_{n}") for n in weights])
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
     offsets = per_bucket.select(
-        group, "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_n").over(whole).alias("n_group"))
-    return ranked.join(offsets, [group, "_bucket"]).select(
-        group, value, "n_equal",
-        (F.col("_offset") + F.col("_below_in_bucket")).cast("bigint").alias("n_less"),
-        F.col("n_group").cast("bigint").alias("n_group"))
+        *groups, "_bucket",
+        *[F.coalesce(F.sum(f"_bn_{n}").over(earlier), F.lit(0)).alias(f"_off_{n}") for n in weights],
+        *[F.sum(f"_bn_{n}").over(whole).alias(f"tot_{n}") for n in weights])
+    return ranked.join(offsets, [*groups, "_bucket"]).select(
+        *groups, value,
+        *[F.col(f"eq_{n}") for n in weights],
+        *[(F.col(f"_off_{n}") + F.col(f"_below_{n}")).alias(f"less_{n}") for n in weights],
+        *[F.col(f"tot_{n}") for n in weights])
+
+
+def value_ranks(values: DataFrame, group: str, value: str, weight: str | None = None,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per distinct (group, value): n_equal, n_less and n_group (sums of weights)."""
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    out = cumulative_by_value(values, [group], value, {"n": w}, buckets)
+    return out.select(group, value, F.col("eq_n").cast("bigint").alias("n_equal"),
+                      F.col("less_n").cast("bigint").alias("n_less"), F.col("tot_n").cast("bigint").alias("n_group"))
 
 
 def percentile_in_group(leads: DataFrame, group: str, value: str, out: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadscope.functions.columns import erfc
+from leadscope.functions.frames import attach_scalars
 from leadscope.operators.percentiles import value_ranks
 from leadscope.sources.tables import CATEGORY_COLUMNS
 
@@ -53,7 +54,7 @@ def dataset_summary(train_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
             rate = df.dropDuplicates(["lead_id"]).agg(F.avg("target").alias("positive_rate"))
         else:
             rate = df.sparkSession.range(1).select(F.lit(None).cast("double").alias("positive_rate"))
-        return base.crossJoin(rate).select(
+        return attach_scalars(base, rate).select(
             F.lit(split).alias("split"), "n_rows", "n_leads", F.lit(len(df.columns)).alias("n_columns"),
             "positive_rate", "first_date", "last_date")
     return one(train_rows, "train", True).unionByName(one(test_rows, "test", False))

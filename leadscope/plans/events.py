@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadscope.functions.frames import attach_scalars
 from leadscope.operators import activity, history
 from leadscope.operators.event_features import Vocabulary, event_features, learn_vocabularies
 from leadscope.sources import tables
@@ -168,7 +169,7 @@ def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("event_ts").alias("max_event_ts"),
     )
     distinct_rows = events.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    return counts.crossJoin(distinct_rows).select(
+    return attach_scalars(counts, distinct_rows).select(
         F.col("n_rows").cast("bigint"), F.col("n_distinct_event_id").cast("bigint"),
         (F.col("n_rows") - F.col("n_distinct_rows")).cast("bigint").alias("n_exact_repeats"),
         F.col("n_unknown_lead").cast("bigint"), F.col("n_not_before").cast("bigint"),
@@ -200,13 +201,10 @@ POINT_IN_TIME_HISTORY_SQL = HISTORY_CTE + """
 SELECT lead_id, event_id, event_ts, event_type, h AS hours_before FROM h
 """
 
-WINDOW_TYPE_COUNTS_SQL = HISTORY_CTE + """
-, w("window", hours) AS (VALUES ('12h', 12), ('1d', 24), ('3d', 72), ('7d', 168), ('14d', 336), ('30d', 720))
-SELECT h.lead_id, h.event_type, w."window", CAST(count(*) FILTER (WHERE h.h <= w.hours) AS BIGINT) AS n
-FROM h CROSS JOIN w
-WHERE h.event_type IS NOT NULL
-GROUP BY h.lead_id, h.event_type, w."window"
-"""
+WINDOW_TYPE_COUNTS_SQL = HISTORY_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT lead_id, event_type, '{label}' AS \"window\", CAST(count(*) FILTER (WHERE h <= {hours}) AS BIGINT) AS n "
+    f"FROM h WHERE event_type IS NOT NULL GROUP BY lead_id, event_type"
+    for label, hours in [("12h", 12), ("1d", 24), ("3d", 72), ("7d", 168), ("14d", 336), ("30d", 720)])
 
 TYPE_RECENCY_SQL = HISTORY_CTE + """
 SELECT lead_id, event_type, min(h) AS recency_hours FROM h
@@ -267,7 +265,7 @@ slot_n AS (SELECT lead_id, src_slot, count(*) AS c FROM h WHERE src_slot IS NOT
 slot_top AS (SELECT lead_id, arg_min(src_slot, (-c, src_slot)) AS v, max(c) AS c, count(*) AS k
              FROM slot_n GROUP BY lead_id),
 ctx_n AS (SELECT lead_id, ctx_seq, count(*) AS c FROM h WHERE ctx_seq IS NOT NULL GROUP BY ALL),
-ctx_top AS (SELECT lead_id, arg_min(ctx_seq, (-c, ctx_seq::BLOB)) AS v, max(c) AS c, count(*) AS k
+ctx_top AS (SELECT lead_id, arg_min(ctx_seq, (-c, encode(ctx_seq))) AS v, max(c) AS c, count(*) AS k
             FROM ctx_n GROUP BY lead_id)
 SELECT l.lead_id,
        CASE WHEN t.n IS NULL THEN 0 ELSE coalesce(s.v, -1) END AS slot_mode,
@@ -328,9 +326,9 @@ SELECT l.lead_id, CAST(coalesce(n, 0) AS BIGINT) AS n_sessions FROM leads l LEFT
 LAST_EVENT_CONTEXT_SQL = HISTORY_CTE + """
 , s AS (
   SELECT lead_id,
-         arg_max(ctx_seq, (event_ts, event_id, ctx_seq::BLOB)) FILTER (WHERE ctx_seq IS NOT NULL) AS c,
+         arg_max(ctx_seq, (event_ts, event_id, encode(ctx_seq))) FILTER (WHERE ctx_seq IS NOT NULL) AS c,
          arg_max(src_slot, (event_ts, event_id, src_slot)) FILTER (WHERE src_slot IS NOT NULL) AS s,
-         arg_max(event_type, (event_ts, event_id, event_type::BLOB)) FILTER (WHERE event_type IS NOT NULL) AS t
+         arg_max(event_type, (event_ts, event_id, encode(event_type))) FILTER (WHERE event_type IS NOT NULL) AS t
   FROM h GROUP BY lead_id
 )
 SELECT l.lead_id, coalesce(c, 'missing') AS last_ctx_seq, coalesce(s, -1) AS last_src_slot,
@@ -345,7 +343,7 @@ r AS (SELECT l.assignment_date, l.lead_id, CAST(coalesce(ev_cnt, 0) AS BIGINT) A
              CAST(coalesce(ev_c_1d, 0) AS BIGINT) AS ev_c_1d, coalesce(d, 0) AS ev_decay_sum_24h
       FROM leads l LEFT JOIN s USING (lead_id))
 SELECT *, CAST(row_number() OVER (PARTITION BY assignment_date
-                                  ORDER BY round(ev_decay_sum_24h, 9) DESC, lead_id::BLOB) AS INT) AS rank
+                                  ORDER BY round(ev_decay_sum_24h, 9) DESC, encode(lead_id)) AS INT) AS rank
 FROM r
 """
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope.operators.activity import (
@@ -70,12 +70,13 @@ def learn_vocabularies(train_leads: DataFrame, events: DataFrame, min_leads: int
     the chosen values (a bounded list) reach the driver.
     """
     vocab = history_vocabularies(history_stats(point_in_time_history(train_leads, events)))
-    chosen = {}
-    for kind in ("event_type", "ctx_seq"):
-        rows = (vocab.filter((F.col("kind") == kind) & (F.col("n_leads") >= min_leads))
-                .orderBy(F.desc("n_leads"), "value").limit(max_values).collect())
-        chosen[kind] = sorted(r["value"] for r in rows)
-    return Vocabulary(chosen["event_type"], chosen["ctx_seq"])
+    w = Window.partitionBy("kind").orderBy(F.desc("n_leads"), "value")
+    top = (vocab.filter(F.col("n_leads") >= min_leads)
+           .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_values))
+    chosen: dict[str, list[str]] = {"event_type": [], "ctx_seq": []}
+    for r in top.select("kind", "value").collect():
+        chosen[r["kind"]].append(r["value"])
+    return Vocabulary(sorted(chosen["event_type"]), sorted(chosen["ctx_seq"]))
 
 
 def event_feature_columns(version: int, vocab: Vocabulary) -> list[str]:

@@ -22,11 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadscope.operators.history import maybe_broadcast
-
 DEFAULT_BUCKETS = 64
-BOUNDS_ROW_BYTES = 64 + 8 * DEFAULT_BUCKETS
-BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def cumulative_by_value(values: DataFrame, groups: list[str], value: str, weights: dict[str, F.Column],
@@ -44,8 +40,8 @@ def cumulative_by_value(values: DataFrame, groups: list[str], value: str, weight
     counts = (values.filter(present).groupBy(*groups, value)
               .agg(*[F.sum(w).alias(f"eq_{name}") for name, w in weights.items()]))
     probs = [i / buckets for i in range(1, buckets)]
+    # One row of bounds per group; AQE broadcasts it once its measured size is small.
     bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
-    bounds = maybe_broadcast(bounds, BOUNDS_ROW_BYTES, BROADCAST_BYTES)
     bucketed = counts.join(bounds, groups).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
     in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -134,7 +130,6 @@ def approx_percentile_in_group(leads: DataFrame, group: str, value: str, out: st
               .groupBy(group)
               .agg(F.percentile_approx(value, probs, accuracy).alias("_q"),
                    F.count(F.lit(1)).alias("_n")))
-    sketch = maybe_broadcast(sketch, 64 + 8 * (resolution + 1), BROADCAST_BYTES)
     v = F.col(value)
     below = (F.size(F.filter("_q", lambda q: q < v)) - F.lit(0.5)) / F.lit(float(resolution))
     upto = (F.size(F.filter("_q", lambda q: q <= v)) - F.lit(0.5)) / F.lit(float(resolution))

@@ -144,24 +144,23 @@ def mann_whitney(df: DataFrame, mask_col: str = "item_views_30d", value: str = "
 
 
 def missingness_correlation(df: DataFrame, columns: list[str] = MASK_COLUMNS) -> DataFrame:
-    """Pearson correlation of every ordered pair of missing-value masks."""
-    m = df.select(*[_missing(c, df.schema[c].dataType).cast("long").alias(c) for c in columns])
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(c).alias(f"_s{i}") for i, c in enumerate(columns)]
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    aggs += [F.sum(F.col(columns[i]) * F.col(columns[j])).alias(f"_p{i}_{j}") for i, j in pairs]
-    one = m.agg(*aggs)
-    n = F.col("_n").cast("double")
-
-    def r(i, j):
-        si, sj = F.col(f"_s{i}").cast("double"), F.col(f"_s{j}").cast("double")
-        sij = si if i == j else F.col(f"_p{min(i, j)}_{max(i, j)}").cast("double")
-        den = F.sqrt(si * (n - si) * sj * (n - sj))
-        return F.when(den > 0, (n * sij - si * sj) / den)
-
-    rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r(i, j).alias("r"))
-                     for i, a in enumerate(columns) for j, b in enumerate(columns)])
-    return one.select(F.explode(rows).alias("_x")).select("_x.col_a", "_x.col_b", "_x.r")
+    """Pearson correlation of every ordered pair of missing-value masks; null for a constant mask.
+
+    Spark ML's ``Correlation`` tree-aggregates the Gram matrix of the mask
+    vectors across executors; only the k x k matrix reaches the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    masks = df.select(*[_missing(c, df.schema[c].dataType).cast("double").alias(c) for c in columns])
+    vec = VectorAssembler(inputCols=columns, outputCol="_m").transform(masks).select("_m")
+    matrix = Correlation.corr(vec, "_m", "pearson").head()[0].toArray()
+    rows = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            r = float(matrix[i][j])
+            rows.append((a, b, None if math.isnan(r) else (1.0 if i == j else max(-1.0, min(1.0, r)))))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def missing_row_counts(df: DataFrame, columns: list[str] = MASK_COLUMNS) -> DataFrame:

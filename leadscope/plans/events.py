@@ -18,8 +18,7 @@ from leadscope.sources import tables
 
 
 def _leads_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    leads = tables.distinct_leads(tables.read_leads(spark, data_dir))
-    return leads, tables.read_events(spark, data_dir)
+    return tables.read_lead_keys(spark, data_dir), tables.read_events(spark, data_dir)
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def context_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event types and contexts of the training leads' pre-assignment history."""
-    train = tables.distinct_leads(tables.read_train_leads(spark, data_dir))
+    train = tables.read_lead_keys(spark, data_dir, ("train",))
     stats = activity.history_stats(history.point_in_time_history(train, tables.read_events(spark, data_dir)))
     return activity.history_vocabularies(stats)
 
@@ -141,21 +140,21 @@ def daily_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_features_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version-1 event features of every training and test lead."""
     leads, events = _leads_and_events(spark, data_dir)
-    vocab = learn_vocabularies(tables.distinct_leads(tables.read_train_leads(spark, data_dir)), events)
+    vocab = learn_vocabularies(tables.read_lead_keys(spark, data_dir, ("train",)), events)
     return event_features(leads, events, vocab, version=1)
 
 
 def event_features_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version-2 event features: version 1 plus sessions, momentum and last type."""
     leads, events = _leads_and_events(spark, data_dir)
-    vocab = learn_vocabularies(tables.distinct_leads(tables.read_train_leads(spark, data_dir)), events)
+    vocab = learn_vocabularies(tables.read_lead_keys(spark, data_dir, ("train",)), events)
     return event_features(leads, events, vocab, version=2)
 
 
 def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated, unknown, post-assignment, untyped and late event rows."""
     events = tables.read_events(spark, data_dir)
-    leads = history.lead_spine(tables.read_leads(spark, data_dir))
+    leads = history.lead_spine(tables.read_lead_keys(spark, data_dir))
     tagged = events.join(leads.withColumnRenamed("assignment_ts", "_a_ts"), "lead_id", "left")
     late = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts")) > F.lit(3_600_000_000)
     counts = tagged.agg(

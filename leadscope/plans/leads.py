@@ -112,7 +112,7 @@ def lead_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tables.read_events(spark, data_dir)
     train = tables.distinct_leads(tables.read_train_leads(spark, data_dir))
     test = tables.distinct_leads(tables.read_test_leads(spark, data_dir))
-    vocab = learn_vocabularies(train, events)
+    vocab = learn_vocabularies(tables.read_lead_keys(spark, data_dir, ("train",)), events)
     return (feature_table_of(train.withColumn("split", F.lit("train")), events, vocab)
             .unionByName(feature_table_of(test.withColumn("split", F.lit("test")), events, vocab),
                          allowMissingColumns=True))

@@ -144,6 +144,23 @@ def read_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_leads(read_train_leads(spark, data_dir), read_test_leads(spark, data_dir))
 
 
+def read_lead_keys(spark: SparkSession, data_dir: str, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
+    """Distinct (lead_id, assignment_ts, assignment_date, split) of the lead tables.
+
+    The narrow read that event-history jobs need: no double column, so no
+    NaN cleaning, and only three columns leave the Parquet scan.
+    """
+    parts = []
+    for split in splits:
+        name = "train_leads" if split == "train" else "test_leads"
+        df = spark.read.schema(lead_schema(split == "train")).parquet(table_path(data_dir, name))
+        parts.append(df.select("lead_id", "assignment_ts", "assignment_date", F.lit(split).alias("split")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.dropDuplicates(["lead_id"])
+
+
 def distinct_leads(leads: DataFrame) -> DataFrame:
     """One row per ``lead_id``: repeated export rows are identical copies."""
     return leads.dropDuplicates(["lead_id"])

@@ -100,8 +100,9 @@ def attach_with_defaults(leads: DataFrame, summary: DataFrame, columns: list[str
     return joined.select(*out)
 
 
-def event_features(leads: DataFrame, events: DataFrame, vocab: Vocabulary, version: int = 2) -> DataFrame:
+def event_features(leads: DataFrame, events: DataFrame, vocab: Vocabulary, version: int = 2,
+                   event_lead_col: str = "lead_id") -> DataFrame:
     """Version-1 or version-2 event features for every distinct lead of ``leads``."""
-    stats = history_stats(point_in_time_history(leads, events))
+    stats = history_stats(point_in_time_history(leads, events, event_lead_col=event_lead_col))
     summary = lead_summary(stats, vocab.event_types, vocab.contexts)
     return attach_with_defaults(leads, summary, event_feature_columns(version, vocab))

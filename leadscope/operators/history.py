@@ -20,9 +20,15 @@ SPINE_ROW_BYTES = 96
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def lead_spine(leads: DataFrame) -> DataFrame:
-    """Distinct (lead_id, assignment_ts) pairs of the given leads."""
-    return leads.select("lead_id", "assignment_ts").dropDuplicates(["lead_id"])
+def lead_spine(leads: DataFrame, event_lead_col: str = "lead_id") -> DataFrame:
+    """Distinct (lead_id, event lead id, assignment_ts) of the given leads.
+
+    ``lead_id`` keys the output; ``event_lead_col`` names the column matched
+    against the event log's ``lead_id`` (the same column unless the rows are,
+    say, request records keyed by request and position).
+    """
+    return leads.select("lead_id", F.col(event_lead_col).alias("_event_lead"), "assignment_ts").dropDuplicates(
+        ["lead_id"])
 
 
 def maybe_broadcast(df: DataFrame, row_bytes: int, max_bytes: int) -> DataFrame:
@@ -34,22 +40,23 @@ def maybe_broadcast(df: DataFrame, row_bytes: int, max_bytes: int) -> DataFrame:
 
 
 def point_in_time_history(leads: DataFrame, events: DataFrame,
-                          max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                          max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                          event_lead_col: str = "lead_id") -> DataFrame:
     """Events of each lead strictly before its assignment, with ``hours_before``.
 
     Repeated event rows stay repeated; events of unknown leads and events at or
     after the assignment are dropped. There is no lower time bound.
     """
-    spine = maybe_broadcast(lead_spine(leads), SPINE_ROW_BYTES, max_broadcast_bytes)
+    spine = maybe_broadcast(lead_spine(leads, event_lead_col), SPINE_ROW_BYTES, max_broadcast_bytes)
     ev = events.select("lead_id", "event_id", "event_ts", "event_type", "ctx_seq",
                        "src_slot", "item_price_log")
     joined = ev.alias("e").join(
         spine.alias("s"),
-        (F.col("e.lead_id") == F.col("s.lead_id")) & (F.col("e.event_ts") < F.col("s.assignment_ts")),
+        (F.col("e.lead_id") == F.col("s._event_lead")) & (F.col("e.event_ts") < F.col("s.assignment_ts")),
         "inner",
     )
     return joined.select(
-        F.col("e.lead_id").alias("lead_id"),
+        F.col("s.lead_id").alias("lead_id"),
         "e.event_id", "e.event_ts", "e.event_type", "e.ctx_seq", "e.src_slot", "e.item_price_log",
         F.col("s.assignment_ts").alias("assignment_ts"),
         hours_between(F.col("e.event_ts"), F.col("s.assignment_ts")).alias("hours_before"),

@@ -154,8 +154,8 @@ def event_features_v2(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated, unknown, post-assignment, untyped and late event rows."""
     events = tables.read_events(spark, data_dir)
-    leads = history.lead_spine(tables.read_lead_keys(spark, data_dir))
-    tagged = events.join(leads.withColumnRenamed("assignment_ts", "_a_ts"), "lead_id", "left")
+    leads = tables.read_lead_keys(spark, data_dir).select("lead_id", F.col("assignment_ts").alias("_a_ts"))
+    tagged = events.join(leads, "lead_id", "left")
     late = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts")) > F.lit(3_600_000_000)
     counts = tagged.agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -257,3 +257,26 @@ SELECT te.lead_id,
   END AS price_pct_in_region
 FROM te
 """
+
+
+def feature_table_path(spark, data_dir: str) -> str:
+    """Stable output folder of the feature table of one input folder, below the shared folder."""
+    import hashlib
+    import os
+
+    from leadscope.session import shared_dir
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/leadscope/feature_tables/{key}"
+
+
+def write_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the wide feature table partitioned by split and assignment date; rerun overwrites.
+
+    Returns one row per written partition with its number of leads, read
+    back from the folder.
+    """
+    from leadscope.sources.sinks import write_partitioned
+    path = path or feature_table_path(spark, data_dir)
+    write_partitioned(lead_feature_table(spark, data_dir), path, ["split", "assignment_date"])
+    return (spark.read.parquet(path).groupBy("split", "assignment_date")
+            .agg(F.count_distinct("lead_id").cast("bigint").alias("n_leads")))

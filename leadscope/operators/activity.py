@@ -1,8 +1,9 @@
 """Event-history features of each lead, computed in one pass over the history.
 
 ``value_stats`` explodes every history row into a few facets -- the row
-itself, its event type, its context, its slot, its calendar day and its
-six-hour bucket -- and aggregates once by (lead, facet kind, facet value).
+itself, its event type, its context, its slot and its six-hour bucket --
+and aggregates once by (lead, facet kind, facet value); calendar days are
+the buckets' days.
 All aggregates are algebraic (counts, sums, min/max, max of a struct), so
 Spark combines them map-side before the shuffle: a lead holding a large
 share of the log costs one small buffer per task, not one huge group.
@@ -45,14 +46,16 @@ EPS = 1e-6
 # Mean gap reported for a lead with exactly one history event.
 SINGLE_EVENT_INTERVAL = 9999.0
 
-FACET_KINDS = ["all", "event_type", "ctx_seq", "src_slot", "day", "gap_bucket"]
+FACET_KINDS = ["all", "event_type", "ctx_seq", "src_slot", "gap_bucket"]
+# Six-hour buckets per calendar day; a bucket's day is its number divided by this.
+BUCKETS_PER_DAY = 24 // SESSION_GAP_HOURS
 
 
 def _facets() -> F.Column:
     text_null = F.lit(None).cast("string")
     num_null = F.lit(None).cast("double")
     day = F.datediff(F.to_date("event_ts"), F.lit("1970-01-01").cast("date"))
-    bucket = day * F.lit(24 // SESSION_GAP_HOURS) + F.floor(F.hour("event_ts") / F.lit(SESSION_GAP_HOURS))
+    bucket = day * F.lit(BUCKETS_PER_DAY) + F.floor(F.hour("event_ts") / F.lit(SESSION_GAP_HOURS))
 
     def facet(kind, text, num):
         return F.struct(F.lit(kind).alias("kind"), text.alias("text"), num.alias("num"))
@@ -62,7 +65,6 @@ def _facets() -> F.Column:
         facet("event_type", F.col("event_type"), num_null),
         facet("ctx_seq", F.col("ctx_seq"), num_null),
         facet("src_slot", text_null, F.col("src_slot")),
-        facet("day", text_null, day.cast("double")),
         facet("gap_bucket", text_null, bucket.cast("double")),
     )
     return F.filter(facets, lambda f: (f["kind"] == "all") | f["text"].isNotNull() | f["num"].isNotNull())
@@ -73,8 +75,8 @@ def value_stats(history: DataFrame) -> DataFrame:
 
     Columns: n (rows), n_typed (rows with a type; 'all' only), min_h, max_h,
     win_<w> (rows with hours_before <= w), decay_<hl>, weekend, price_*,
-    min_ts, max_ts and the latest non-null context, slot and type ('all'
-    only), each as a struct ordered by (event_ts, event_id, value).
+    min_ts, max_ts and max_key, the (event_ts, event_id) order key of the
+    latest row of the group (``order_key``).
     """
     exploded = history.select(
         "lead_id", "event_id", "event_ts", "event_type", "ctx_seq", "src_slot", "item_price_log",
@@ -87,9 +89,6 @@ def value_stats(history: DataFrame) -> DataFrame:
     def only_all(c):
         return F.when(is_all, c)
 
-    def latest(col):
-        return F.max(F.when(is_all & F.col(col).isNotNull(),
-                            F.struct("event_ts", "event_id", F.col(col).alias("value"))))
 
     aggs = [
         F.count(F.lit(1)).alias("n"),
@@ -110,13 +109,26 @@ def value_stats(history: DataFrame) -> DataFrame:
         F.count(price).alias("n_price"),
         F.min("event_ts").alias("min_ts"),
         F.max("event_ts").alias("max_ts"),
-        latest("ctx_seq").alias("last_ctx"),
-        latest("src_slot").alias("last_slot"),
-        latest("event_type").alias("last_type"),
+        F.max(order_key()).alias("max_key"),
     ]
     return exploded.groupBy("lead_id", "kind", "text", "num").agg(*aggs)
 
 
+def order_key() -> F.Column:
+    """An exact decimal key ordered like (event_ts, event_id).
+
+    Microseconds since the epoch times 10^20, plus event_id shifted to be
+    non-negative (below 2^64 < 10^20), fits in decimal(38, 0). Unlike a
+    struct it is a fixed-width aggregation buffer, so the statistics stay a
+    hash aggregation.
+    """
+    dec = "decimal(38,0)"
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_ts"))
+    shift = F.lit(str(2 ** 63)).cast(dec)
+    scale = F.lit(str(10 ** 20)).cast(dec)
+    return (micros.cast(dec) * scale + (F.col("event_id").cast(dec) + shift)).cast(dec)
+
+
 def history_stats(history: DataFrame) -> DataFrame:
     """``value_stats`` plus, on each six-hour bucket row, whether a session starts there."""
     stats = value_stats(history)
@@ -215,7 +227,8 @@ def lead_summary(stats: DataFrame, event_types: list[str] | None = None,
         F.count(_kind("ctx_seq", F.lit(1))).cast("bigint").alias("ev_ctx"),
         F.count(_kind("src_slot", F.lit(1))).cast("bigint").alias("ev_slot"),
         F.count(_kind("event_type", F.lit(1))).cast("bigint").alias("ev_unique_types"),
-        F.count(_kind("day", F.lit(1))).cast("bigint").alias("ev_unique_days"),
+        F.count_distinct(_kind("gap_bucket", F.floor(F.col("num") / F.lit(BUCKETS_PER_DAY)))).cast("bigint")
+         .alias("ev_unique_days"),
         _all("weekend").alias("_weekend"),
         _all("min_h").alias("ev_last_hours"),
         _all("max_h").alias("ev_first_hours"),
@@ -228,25 +241,15 @@ def lead_summary(stats: DataFrame, event_types: list[str] | None = None,
         _all("decay_168h").alias("ev_decay_sum_168h"),
         slot_top.alias("_slot_top"),
         ctx_top.alias("_ctx_top"),
-        F.max(_kind("all", F.col("last_ctx"))).alias("_last_ctx"),
-        F.max(_kind("all", F.col("last_slot"))).alias("_last_slot"),
-        F.max(_kind("all", F.col("last_type"))).alias("_last_type"),
+        F.max(_kind("ctx_seq", F.struct(F.col("max_key"), F.col("text").alias("value")))).alias("_last_ctx"),
+        F.max(_kind("src_slot", F.struct(F.col("max_key"), F.col("num").alias("value")))).alias("_last_slot"),
+        F.max(_kind("event_type", F.struct(F.col("max_key"), F.col("text").alias("value")))).alias("_last_type"),
         F.sum(_kind("gap_bucket", F.col("new_session"))).alias("_new_sessions"),
-        F.sum(_kind("ctx_seq", F.col("n"))).alias("_ctx_rows"),
         F.sum(_kind("event_type", F.col("win_1d"))).alias("_typed_1d"),
     ]
     aggs += [_all(f"win_{label}").alias(f"_win_{label}") for label, _ in WINDOWS]
     aggs += [typed_n[t].alias(f"_typed_{t}") for t in RATIO_TYPES]
 
-    for t, name in feature_names("ev_", event_types or []):
-        hit = (F.col("kind") == "event_type") & (F.col("text") == t)
-        for label, _ in WINDOWS:
-            aggs.append(F.max(F.when(hit, F.col(f"win_{label}"))).cast("bigint").alias(f"{name}_c_{label}"))
-        aggs.append(F.max(F.when(hit, F.col("min_h"))).alias(f"{name}_r"))
-    for v, name in feature_names("ctx_share_", contexts or []):
-        hit = (F.col("kind") == "ctx_seq") & (F.col("text") == v)
-        aggs.append(F.max(F.when(hit, F.col("n"))).alias(f"_ctxn_{name}"))
-
     agg = stats.groupBy("lead_id").agg(*aggs)
 
     n_price = F.col("_n_price")
@@ -281,8 +284,40 @@ def lead_summary(stats: DataFrame, event_types: list[str] | None = None,
         F.coalesce(F.col("_last_slot.value"), F.lit(-1.0)).alias("last_src_slot"),
         F.coalesce(F.col("_last_type.value"), F.lit("missing")).alias("last_event_type"),
     ]
-    for _, name in feature_names("ev_", event_types or []):
-        out += [F.col(f"{name}_c_{label}") for label, _ in WINDOWS] + [F.col(f"{name}_r")]
-    out += [F.coalesce(F.try_divide(F.col(f"_ctxn_{name}"), F.col("_ctx_rows")), F.lit(0.0)).alias(name)
-            for _, name in feature_names("ctx_share_", contexts or [])]
-    return agg.select(*out)
+    summary = agg.select(*out)
+    if event_types:
+        summary = summary.join(_type_pivot(stats, event_types), "lead_id", "left")
+    if contexts:
+        summary = summary.join(_context_pivot(stats, contexts), "lead_id", "left").select(
+            *[c for c in summary.columns if c != "_ctx_rows"],
+            *[F.coalesce(F.try_divide(F.col(f"_ctxn_{i}"), F.col("_ctx_rows")), F.lit(0.0)).alias(name)
+              for i, (_, name) in enumerate(feature_names("ctx_share_", contexts))])
+    return summary.drop("_ctx_rows")
+
+
+def _value_index(values: list[str]) -> F.Column:
+    """1-based position of ``text`` in ``values`` (0 when absent)."""
+    return F.array_position(F.array(*[F.lit(v) for v in values]), F.col("text"))
+
+
+def _type_pivot(stats: DataFrame, event_types: list[str]) -> DataFrame:
+    """Per lead, window counts and recency of each vocabulary event type, one column each."""
+    typed = stats.filter(F.col("kind") == "event_type").withColumn("_i", _value_index(event_types))
+    typed = typed.filter(F.col("_i") > 0)
+    aggs = [F.max(f"win_{label}").alias(f"c_{label}") for label, _ in WINDOWS] + [F.max("min_h").alias("r")]
+    piv = typed.groupBy("lead_id").pivot("_i", list(range(1, len(event_types) + 1))).agg(*aggs)
+    cols = [F.col("lead_id")]
+    for i, (_, name) in enumerate(feature_names("ev_", event_types), start=1):
+        cols += [F.col(f"{i}_c_{label}").cast("bigint").alias(f"{name}_c_{label}") for label, _ in WINDOWS]
+        cols.append(F.col(f"{i}_r").alias(f"{name}_r"))
+    return piv.select(*cols)
+
+
+def _context_pivot(stats: DataFrame, contexts: list[str]) -> DataFrame:
+    """Per lead, rows of each vocabulary context (``_ctxn_<i>``) and rows with any context."""
+    ctx = stats.filter(F.col("kind") == "ctx_seq").withColumn("_i", _value_index(contexts))
+    total = ctx.groupBy("lead_id").agg(F.sum("n").alias("_ctx_rows"))
+    piv = (ctx.filter(F.col("_i") > 0).groupBy("lead_id")
+           .pivot("_i", list(range(1, len(contexts) + 1))).agg(F.max("n")))
+    piv = piv.select("lead_id", *[F.col(str(i + 1)).alias(f"_ctxn_{i}") for i in range(len(contexts))])
+    return total.join(piv, "lead_id", "left")

@@ -26,6 +26,7 @@ from leadscope.operators.activity import (
     lead_summary,
 )
 from leadscope.operators.history import point_in_time_history
+from leadscope.session import cut_lineage
 
 # Fixed version-1 columns, in output order.
 V1_FIXED = (
@@ -102,7 +103,12 @@ def attach_with_defaults(leads: DataFrame, summary: DataFrame, columns: list[str
 
 def event_features(leads: DataFrame, events: DataFrame, vocab: Vocabulary, version: int = 2,
                    event_lead_col: str = "lead_id") -> DataFrame:
-    """Version-1 or version-2 event features for every distinct lead of ``leads``."""
-    stats = history_stats(point_in_time_history(leads, events, event_lead_col=event_lead_col))
+    """Version-1 or version-2 event features for every distinct lead of ``leads``.
+
+    The per-(lead, value) statistics feed the summary and both vocabulary
+    pivots, so they are checkpointed once in the shared folder rather than
+    recomputed from the event log for each.
+    """
+    stats = cut_lineage(history_stats(point_in_time_history(leads, events, event_lead_col=event_lead_col)))
     summary = lead_summary(stats, vocab.event_types, vocab.contexts)
     return attach_with_defaults(leads, summary, event_feature_columns(version, vocab))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.functions.columns import hours_between, weekend_flag
+from leadscope.functions.frames import spread
 
 # Generous estimate of one (lead_id, assignment_ts) row in a broadcast relation.
 SPINE_ROW_BYTES = 96
@@ -48,8 +49,8 @@ def point_in_time_history(leads: DataFrame, events: DataFrame,
     after the assignment are dropped. There is no lower time bound.
     """
     spine = maybe_broadcast(lead_spine(leads, event_lead_col), SPINE_ROW_BYTES, max_broadcast_bytes)
-    ev = events.select("lead_id", "event_id", "event_ts", "event_type", "ctx_seq",
-                       "src_slot", "item_price_log")
+    ev = spread(events.select("lead_id", "event_id", "event_ts", "event_type", "ctx_seq",
+                              "src_slot", "item_price_log"))
     joined = ev.alias("e").join(
         spine.alias("s"),
         (F.col("e.lead_id") == F.col("s._event_lead")) & (F.col("e.event_ts") < F.col("s.assignment_ts")),

@@ -70,7 +70,12 @@ def learn_vocabularies(train_leads: DataFrame, events: DataFrame, min_leads: int
     rarer values still count in every total, they just get no column. Only
     the chosen values (a bounded list) reach the driver.
     """
-    vocab = history_vocabularies(history_stats(point_in_time_history(train_leads, events)))
+    return vocabulary_from_stats(history_stats(point_in_time_history(train_leads, events)), min_leads, max_values)
+
+
+def vocabulary_from_stats(stats: DataFrame, min_leads: int = 5, max_values: int = 32) -> Vocabulary:
+    """``learn_vocabularies`` on already computed statistics of the training leads."""
+    vocab = history_vocabularies(stats)
     w = Window.partitionBy("kind").orderBy(F.desc("n_leads"), "value")
     top = (vocab.filter(F.col("n_leads") >= min_leads)
            .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_values))
@@ -101,6 +106,23 @@ def attach_with_defaults(leads: DataFrame, summary: DataFrame, columns: list[str
     return joined.select(*out)
 
 
+def event_stats(leads: DataFrame, events: DataFrame, event_lead_col: str = "lead_id") -> DataFrame:
+    """Checkpointed per-(lead, value) statistics of the leads' histories."""
+    return cut_lineage(history_stats(point_in_time_history(leads, events, event_lead_col=event_lead_col)))
+
+
+def event_block(leads: DataFrame, events: DataFrame, train_ids: DataFrame, version: int = 2) -> tuple[DataFrame, Vocabulary]:
+    """Event features of all ``leads`` with the vocabulary learned from the ``train_ids`` among them.
+
+    One pass over the event log serves both: the statistics are computed once,
+    the vocabulary reads the training leads' rows of them.
+    """
+    stats = event_stats(leads, events)
+    vocab = vocabulary_from_stats(stats.join(train_ids.select("lead_id"), "lead_id", "left_semi"))
+    summary = lead_summary(stats, vocab.event_types, vocab.contexts)
+    return attach_with_defaults(leads, summary, event_feature_columns(version, vocab)), vocab
+
+
 def event_features(leads: DataFrame, events: DataFrame, vocab: Vocabulary, version: int = 2,
                    event_lead_col: str = "lead_id") -> DataFrame:
     """Version-1 or version-2 event features for every distinct lead of ``leads``.
@@ -109,6 +131,6 @@ def event_features(leads: DataFrame, events: DataFrame, vocab: Vocabulary, versi
     pivots, so they are checkpointed once in the shared folder rather than
     recomputed from the event log for each.
     """
-    stats = cut_lineage(history_stats(point_in_time_history(leads, events, event_lead_col=event_lead_col)))
+    stats = event_stats(leads, events, event_lead_col)
     summary = lead_summary(stats, vocab.event_types, vocab.contexts)
     return attach_with_defaults(leads, summary, event_feature_columns(version, vocab))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadscope.functions.frames import attach_scalars
 from leadscope.operators import activity, history
-from leadscope.operators.event_features import Vocabulary, event_features, learn_vocabularies
+from leadscope.operators.event_features import event_block
 from leadscope.sources import tables
 
 
@@ -140,15 +140,13 @@ def daily_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_features_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version-1 event features of every training and test lead."""
     leads, events = _leads_and_events(spark, data_dir)
-    vocab = learn_vocabularies(tables.read_lead_keys(spark, data_dir, ("train",)), events)
-    return event_features(leads, events, vocab, version=1)
+    return event_block(leads, events, leads.filter(F.col("split") == "train"), version=1)[0]
 
 
 def event_features_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version-2 event features: version 1 plus sessions, momentum and last type."""
     leads, events = _leads_and_events(spark, data_dir)
-    vocab = learn_vocabularies(tables.read_lead_keys(spark, data_dir, ("train",)), events)
-    return event_features(leads, events, vocab, version=2)
+    return event_block(leads, events, leads.filter(F.col("split") == "train"), version=2)[0]
 
 
 def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.operators import derived, percentiles
-from leadscope.operators.event_features import Vocabulary, event_features, learn_vocabularies
+from leadscope.operators.event_features import Vocabulary, event_block, event_features
 from leadscope.sources import tables
 
 PERCENTILE_GROUPS = [("car_segment", "price_pct_in_segment"), ("region", "price_pct_in_region")]
@@ -108,14 +108,21 @@ def feature_table_of(batch: DataFrame, events: DataFrame, vocab: Vocabulary, ver
 
 
 def lead_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide model input of every training and test lead (version-2 event features)."""
+    """The wide model input of every training and test lead (version-2 event features).
+
+    Event features are per lead, so one block serves both splits; business
+    features rank percentiles within each split.
+    """
+    from leadscope.session import cut_lineage
     events = tables.read_events(spark, data_dir)
     train = tables.distinct_leads(tables.read_train_leads(spark, data_dir))
     test = tables.distinct_leads(tables.read_test_leads(spark, data_dir))
-    vocab = learn_vocabularies(tables.read_lead_keys(spark, data_dir, ("train",)), events)
-    return (feature_table_of(train.withColumn("split", F.lit("train")), events, vocab)
-            .unionByName(feature_table_of(test.withColumn("split", F.lit("test")), events, vocab),
-                         allowMissingColumns=True))
+    keys = tables.read_lead_keys(spark, data_dir)
+    ev, _ = event_block(keys, events, keys.filter(F.col("split") == "train"), version=2)
+    ev = cut_lineage(ev)
+    biz = cut_lineage(business_features_of(train).unionByName(business_features_of(test)))
+    raw = tables.union_leads(train, test)
+    return raw.join(biz, "lead_id", "left").join(ev, "lead_id", "left")
 
 
 # ---------------------------------------------------------------------------

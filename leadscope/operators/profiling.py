@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from leadscope.functions.columns import erfc
 from leadscope.functions.frames import attach_scalars
 from leadscope.operators.percentiles import value_ranks
+from leadscope.operators.ranking import ranks_within
 from leadscope.sources.tables import CATEGORY_COLUMNS
 
 # Prefixes and windows of the window-aggregate columns whose missingness is profiled.
@@ -220,8 +221,8 @@ def categorical_codes(train_rows: DataFrame, columns: list[str] = CATEGORY_COLUM
         for c in columns])).alias("_c"))
     counts = levels.groupBy(F.col("_c.column").alias("column"), F.col("_c.level").alias("level")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    w = Window.partitionBy("column").orderBy("level")
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    coded = ranks_within(counts, "column", [F.col("level")], out="_r")
+    return coded.select("column", "level", "n_rows", (F.col("_r") - 1).cast("int").alias("code"))
 
 
 def class_weights(train: DataFrame) -> DataFrame:

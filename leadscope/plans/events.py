@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadscope.functions.frames import attach_scalars
 from leadscope.operators import activity, history
+from leadscope.operators.ranking import ranks_within
 from leadscope.operators.event_features import event_block
 from leadscope.sources import tables
 
@@ -133,8 +134,8 @@ def daily_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce("ev_cnt", F.lit(0)).cast("bigint").alias("ev_cnt"),
                         F.coalesce("ev_c_1d", F.lit(0)).cast("bigint").alias("ev_c_1d"),
                         F.coalesce("ev_decay_sum_24h", F.lit(0.0)).alias("ev_decay_sum_24h")))
-    w = Window.partitionBy("assignment_date").orderBy(F.desc(F.round("ev_decay_sum_24h", 9)), "lead_id")
-    return per_lead.withColumn("rank", F.row_number().over(w))
+    ranked = ranks_within(per_lead, "assignment_date", [F.desc(F.round("ev_decay_sum_24h", 9)), F.col("lead_id")])
+    return ranked.select("assignment_date", "lead_id", "ev_cnt", "ev_c_1d", "ev_decay_sum_24h", "rank")
 
 
 def event_features_v1(spark: SparkSession, data_dir: str) -> DataFrame:

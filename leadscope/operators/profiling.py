@@ -74,8 +74,7 @@ def category_target_rate(train: DataFrame, columns: list[str] = CATEGORY_COLUMNS
     agg = (levels.filter(F.col("_c.level").isNotNull())
            .groupBy(F.col("_c.column").alias("column"), F.col("_c.level").alias("level"))
            .agg(F.avg("target").alias("target_rate"), F.count(F.lit(1)).cast("bigint").alias("n_leads")))
-    w = Window.partitionBy("column").orderBy(F.desc("target_rate"), F.desc("n_leads"), "level")
-    return agg.withColumn("rank", F.row_number().over(w))
+    return ranks_within(agg, "column", [F.desc("target_rate"), F.desc("n_leads"), F.col("level")])
 
 
 def split_user_overlap(train_rows: DataFrame, test_rows: DataFrame) -> DataFrame:

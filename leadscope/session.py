@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, bundles and stream checkpoints below it, so that
-    every executor can read them and lineage can be cut there.
+    every executor can read them and lineage can be cut there. A local-mode
+    session without the setting gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # One machine: a fresh local folder is shared by every task of this session.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-leadscope-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")

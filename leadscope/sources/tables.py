@@ -109,6 +109,18 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return clean_doubles(spark.read.schema(schema).parquet(path))
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headered CSV exports with ``schema``; 'NaN' text and empty fields become null.
+
+    Timestamps are zone-less text ('YYYY-MM-DD HH:MM:SS', or with 'T'), read as wall-clock
+    values; a malformed field becomes null rather than failing the scan.
+    """
+    reader = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+              .option("nanValue", "NaN").option("timestampNTZFormat", "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS]")
+              .option("dateFormat", "yyyy-MM-dd"))
+    return clean_doubles(reader.csv(path))
+
+
 def read_train_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, table_path(data_dir, "train_leads"), lead_schema(True))
 

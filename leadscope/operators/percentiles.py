@@ -141,3 +141,25 @@ def approx_percentile_in_group(leads: DataFrame, group: str, value: str, out: st
     return (leads.select("lead_id", group, value)
             .join(sketch, group, "left")
             .select("lead_id", F.when(v.isNotNull() & F.col("_n").isNotNull(), est).alias(out)))
+
+
+def percentiles_in_groups(leads: DataFrame, groups: list[tuple[str, str]], value: str,
+                          batch_col: str | None = None) -> DataFrame:
+    """(lead_id, one column per (group column, output name)): mid-rank percentiles in one pass.
+
+    Every lead is stacked once per group column, so all group columns -- and,
+    with ``batch_col``, all batches -- share one ranking computation keyed by
+    (batch, output, group value).
+    """
+    batch = [batch_col] if batch_col else []
+    outs = [out for _, out in groups]
+    stacked = leads.select("lead_id", *batch, value, F.explode(F.array(*[
+        F.struct(F.lit(out).alias("_out"), F.col(g).cast("string").alias("_gv")) for g, out in groups])).alias("_g"))
+    stacked = stacked.select("lead_id", *batch, value, "_g._out", "_g._gv")
+    keys = [*batch, "_out", "_gv"]
+    cum = cumulative_by_value(stacked, keys, value, {"n": F.lit(1).cast("bigint")})
+    pct = (F.col("less_n") + (F.col("eq_n") + F.lit(1)) / F.lit(2.0)) / F.col("tot_n")
+    ranked = cum.select(*keys, value, pct.alias("_pct"))
+    joined = stacked.join(ranked, [*keys, value], "left")
+    wide = joined.groupBy("lead_id").pivot("_out", outs).agg(F.max("_pct"))
+    return leads.select("lead_id").join(wide, "lead_id", "left").select("lead_id", *outs)

@@ -46,12 +46,12 @@ interaction_terms = _group_job("interaction_terms")
 engagement_totals = _group_job("engagement_totals")
 
 
-def price_percentiles(batch: DataFrame) -> DataFrame:
-    """(lead_id, price_pct_in_segment, price_pct_in_region) ranked within ``batch``."""
-    out = batch.select("lead_id")
-    for group, name in PERCENTILE_GROUPS:
-        out = out.join(percentiles.percentile_in_group(batch, group, "item_price_log", name), "lead_id", "left")
-    return out
+def price_percentiles(batch: DataFrame, batch_col: str | None = None) -> DataFrame:
+    """(lead_id, price_pct_in_segment, price_pct_in_region) ranked within ``batch``.
+
+    With ``batch_col``, each value of that column is its own batch.
+    """
+    return percentiles.percentiles_in_groups(batch, PERCENTILE_GROUPS, "item_price_log", batch_col)
 
 
 def price_percentiles_against(reference: DataFrame, batch: DataFrame) -> DataFrame:
@@ -85,18 +85,19 @@ def approx_price_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def business_features_of(batch: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """All derived business features of ``batch``, percentiles ranked within the batch."""
+def business_features_of(batch: DataFrame, keep: list[str] | None = None, batch_col: str | None = None) -> DataFrame:
+    """All derived business features of ``batch``, percentiles ranked within the batch.
+
+    With ``batch_col``, each value of that column is its own percentile batch.
+    """
     keep = keep if keep is not None else ["lead_id"]
-    return derived.derived_features(batch, None, keep).join(price_percentiles(batch), "lead_id", "left")
+    return derived.derived_features(batch, None, keep).join(price_percentiles(batch, batch_col), "lead_id", "left")
 
 
 def business_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every derived business feature of every lead; each split is its own percentile batch."""
-    train = tables.distinct_leads(tables.read_train_leads(spark, data_dir))
-    test = tables.distinct_leads(tables.read_test_leads(spark, data_dir))
-    return (business_features_of(train).withColumn("split", F.lit("train"))
-            .unionByName(business_features_of(test).withColumn("split", F.lit("test"))))
+    leads = tables.distinct_leads(tables.read_leads(spark, data_dir))
+    return business_features_of(leads, ["lead_id", "split"], batch_col="split")
 
 
 def feature_table_of(batch: DataFrame, events: DataFrame, vocab: Vocabulary, version: int = 2) -> DataFrame:
@@ -120,8 +121,8 @@ def lead_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = tables.read_lead_keys(spark, data_dir)
     ev, _ = event_block(keys, events, keys.filter(F.col("split") == "train"), version=2)
     ev = cut_lineage(ev)
-    biz = cut_lineage(business_features_of(train).unionByName(business_features_of(test)))
     raw = tables.union_leads(train, test)
+    biz = cut_lineage(business_features_of(raw, batch_col="split"))
     return raw.join(biz, "lead_id", "left").join(ev, "lead_id", "left")
 
 

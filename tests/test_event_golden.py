@@ -14,6 +14,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def features(spark):
+    # Leads and events made up for the test; each row exercises one edge of the rules.
     assigned = T(2026, 4, 27, 12, 0)
     leads = spark.createDataFrame([("L1", assigned), ("L2", assigned), ("L3", assigned), ("L4", assigned),
                                    ("L5", assigned)],

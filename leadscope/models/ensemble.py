@@ -97,8 +97,10 @@ def fit_member(vectors: DataFrame, params: BoostParams, seed: int, label: str =
         featuresCol="features", labelCol=label, weightCol="weight", maxIter=params.trees,
         maxDepth=params.max_depth, stepSize=params.learning_rate, seed=seed,
         minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
-        subsamplingRate=params.subsampling_rate, maxBins=params.max_bins, cacheNodeIds=True,
-        checkpointInterval=50)
+        subsamplingRate=params.subsampling_rate, maxBins=params.max_bins,
+        # Checkpoint the boosting state every 10 trees (into the session's checkpoint
+        # folder), so long fits keep a short lineage.
+        checkpointInterval=10)
     return gbt.fit(data.withColumn(label, F.col(label).cast("double")))
 
 

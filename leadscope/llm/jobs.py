@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from leadscope.llm.contamination import find_contamination, is_contaminated
 from leadscope.llm.frames import in_training_fold
 from leadscope.llm.licences import find_licences
+from leadscope.llm.mixing import count_words, mix_sources
+from leadscope.llm.page_text import extract_text
 from leadscope.llm.quality_classifier import score_quality, train_positive_unlabelled
 from leadscope.llm.quality_rules import judge_quality, train_quality_model
 from leadscope.llm.secret_parts import find_secrets
+from leadscope.llm.shingle_join import near_copy_groups
 from leadscope.llm.toxicity import score_toxicity, train_toxicity_model
 from leadscope.llm.url_filter import filter_urls
 
@@ -92,3 +95,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = train_toxicity_model(docs, _table(spark, data_dir, "labels"), in_training_fold(F.col("doc_id")))
     return score_toxicity(docs, model).select(*_held_out(0.5))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies to which each document belongs."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_copy_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target",
+                                    (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -73,7 +73,7 @@ def _near(parts: Column, reach: int, forward: bool) -> Column:
 def find_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataFrame:
     """``docs`` plus ``secrets``: an array of (start, end, kind, strong) in text order."""
     # Matches are cut out at a mark; a mark that the text holds becomes another control character.
-    out = docs.withColumn("__clean", F.translate(F.coalesce(F.col(text), F.lit("")), "\x01", "\x02"))
+    out = docs.withColumn("__clean", F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("\x01"), F.lit("\x02")))
     for kind, pattern, *_ in KINDS:
         out = out.withColumn(f"__{kind}", F.split(F.regexp_replace("__clean", pattern, "\x01$0\x01"), "\x01", -1))
     parts = F.concat(*[_spans(F.col(f"__{kind}"), kind, *rest) for kind, _, *rest in KINDS])

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Granularity of hash-based sampling.
@@ -42,3 +45,15 @@ def label_sample(labels: DataFrame, doc_id: str, label: str, usable: Column, per
 def in_training_fold(doc_id: Column) -> Column:
     """Ids whose labels may be learnt from; the other fifth is held out for measuring."""
     return F.crc32(doc_id.cast("string")) % 5 != 0
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Run jobs with at most ``rows`` rows in an Arrow batch, for rows that are large; then restore the setting."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

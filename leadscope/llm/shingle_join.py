@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope.llm.components import smallest_reachable
+from leadscope.llm.frames import small_batches
 from leadscope.llm.words import LOWER, NOT_SPACE, chunks, mix, window_hashes, words
 from leadscope.session import cut_lineage
 
@@ -52,11 +53,10 @@ def shingle_sets(texts: pa.Array):
                 at, whole = window_hashes(found, size)
                 own = short[found.doc[at]]
                 doc, hashes = np.append(doc, found.doc[at][own]), np.append(hashes, whole[own])
-        order = np.lexsort((hashes, doc))
-        doc, hashes = doc[order], hashes[order]
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1])
-        yield from np.split(hashes[new], np.cumsum(np.bincount(doc[new], minlength=chunk.size))[:-1])
+        order = np.argsort(doc, kind="stable")
+        for own in np.split(hashes[order], np.cumsum(np.bincount(doc, minlength=chunk.size))[:-1]):
+            own = np.sort(own)
+            yield own[np.append(True, own[1:] != own[:-1])] if len(own) else own
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -64,8 +64,11 @@ def node_of(shingles: np.ndarray) -> int:
     return int((np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))).astype(np.int64)) if len(shingles) else 0
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The segment keys of a set, for each band where it is indexed."""
+def segment_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """For each band where a set is indexed: its segment keys, and how many of them may be overlooked.
+
+    With the smallest sets, one key may be all that two of them share.
+    """
     size, out = len(shingles), []
     own = int(np.searchsorted(_STARTS, size, "right")) - 1
     for band in (own, own - 1):
@@ -78,44 +81,49 @@ def segment_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
         elif load == 1:
             keys = shingles
         else:
-            segments = np.uint64(np.ceil(2 * _STARTS[band] / load))
-            place = mix(shingles ^ salt) % segments
-            order = np.argsort(place, kind="stable")
-            first = np.flatnonzero(np.diff(place[order], prepend=segments))
-            keys = np.add.reduceat(mix(shingles[order]), first) + place[order][first]
-        out.append(mix(keys ^ mix(np.full(1, salt))))
+            # The hashes are sorted, so segments of equal width hold neighbours.
+            place = (shingles >> np.uint64(32)) * np.uint64(np.ceil(2 * _STARTS[band] / load)) >> np.uint64(32)
+            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            keys = np.add.reduceat(mix(shingles), first) + place[first]
+        # The last bit tells apart the two bands in which a set may be indexed.
+        own_keys = mix(keys ^ mix(np.full(1, salt))) & ~np.uint64(1) | salt & np.uint64(1)
+        top = min(size, _STARTS[band + 1] - 1)  # no set of this band is larger
+        differing = (100 - percent) * (size + top) // (100 + percent)
+        out.append((own_keys, len(own_keys) - differing - 1 if load else 0))
     return out
 
 
-def _spare_keys(shingles: np.ndarray, percent: int) -> int:
-    """How many segment keys may be overlooked without missing a set that is no larger."""
-    if len(shingles) < _STARTS[2]:
-        return 0
-    differing = 2 * (100 - percent) * len(shingles) // (100 + percent)
-    return min(len(own) for own in segment_keys(shingles, percent)) - differing - 1
-
-
 def _describer(percent: int):
+    """Size, node, segment keys and sketch of each text, and how many of its keys may be overlooked.
+
+    The sketch counts the shingles in 256 ranges. Two sets differ at least as much
+    as their sketches, which rules out most pairs without the sets.
+    """
     def describe(texts: pa.Array) -> pa.Array:
-        sets = list(shingle_sets(texts))
-        columns = ([len(s) for s in sets], [node_of(s) for s in sets], [_spare_keys(s, percent) for s in sets])
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["n_shingles", "node", "spare"])
+        rows = []
+        for s in shingle_sets(texts):
+            by_band = segment_keys(s, percent) if len(s) else [(s, 0)]
+            spare = min(n for _, n in by_band)
+            counts = np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256), 255)
+            rows.append((len(s), node_of(s), spare, counts.astype(np.uint8).tobytes(),
+                         np.concatenate([keys for keys, _ in by_band])))
+        size, node, spare, sketch, keys = zip(*rows) if rows else [()] * 5
+        ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint64), *keys]).astype(np.int64)
+        return pa.StructArray.from_arrays(
+            [pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(spare, pa.int64()),
+             pa.array(sketch, pa.binary()), pa.ListArray.from_arrays(ends, pa.array(flat))],
+            ["n_shingles", "node", "spare", "sketch", "keys"])
     return describe
 
 
-def _indexer(percent: int):
-    def index(batches):
-        for batch in batches:
-            nodes, sizes, keys = [], [], []
-            for s in shingle_sets(batch.column(0)):
-                for own in segment_keys(s, percent) if len(s) else ():
-                    keys.append(own.astype(np.int64))
-                    nodes.append(node_of(s))
-                    sizes.append(len(own))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys) if keys else [], pa.int64()),
-                 pa.array(np.repeat(np.array(nodes, np.int64), np.array(sizes, np.int64)))], ["key", "node"])
-    return index
+def _may_link(percent: int):
+    """Whether two sketches and sizes leave room for a link."""
+    def compare(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), 256).astype(np.int16)
+                for x in (left, right))
+        return pa.array(np.abs(a - b).sum(1) * (100 + percent) <= (100 - percent) * sizes.to_numpy())
+    return compare
 
 
 def _sets(texts: pa.Array) -> pa.Array:
@@ -141,17 +149,28 @@ def _verifier(percent: int):
     return verify
 
 
-def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough. One text of each node is read again for its set."""
+    def both(of: DataFrame, *columns: str) -> DataFrame:
+        sides = [of.select(F.col("node").alias(n), *[F.col(c).alias(f"{c}_{n}") for c in columns]) for n in "ab"]
+        return pairs.join(sides[0], "a").join(sides[1], "b")
+
+    def needed() -> DataFrame:
+        return pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+
+    spark = source.sparkSession
     pairs = cut_lineage(pairs)
-    needed = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-    texts = _among(source, cut_lineage(nodes.join(needed, "node", "left_semi").select("doc_id")), "doc_id")
+    sketches = described.select("node", "sketch", "n_shingles").join(needed(), "node", "left_semi").dropDuplicates(["node"])
+    likely = both(sketches, "sketch", "n_shingles").where(F.arrow_udf(_may_link(percent), "boolean")(
+        "sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
+    with small_batches(spark, 1000):
+        pairs = cut_lineage(likely.select("a", "b"))
+    ids = described.select("node", "doc_id").join(needed(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = _among(source, cut_lineage(ids.select("doc_id").distinct()), "doc_id")
     sets = texts.withColumn("_s", F.arrow_udf(_sets, "struct<node:long,shingles:array<long>>")("text")).select("_s.*")
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    with_sets = pairs.join(left, "a").join(right, "b")
-    similar = with_sets.where(F.arrow_udf(_verifier(percent), "boolean")("of_a", "of_b"))
-    return cut_lineage(similar.select("a", "b").distinct())
+    similar = both(sets, "shingles").where(F.arrow_udf(_verifier(percent), "boolean")("shingles_a", "shingles_b"))
+    with small_batches(spark, 200):  # each row holds two whole sets
+        return cut_lineage(similar.select("a", "b").distinct())
 
 
 def _among(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
@@ -167,13 +186,14 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     equal shingle sets.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = "struct<n_shingles:long,node:long,spare:long>"
+    kind = "struct<n_shingles:long,node:long,spare:long,sketch:binary,keys:array<long>>"
     described = source.withColumn("_d", F.arrow_udf(_describer(percent), kind)("text"))
-    described = cut_lineage(described.select("doc_id", "_d.*"))
+    with small_batches(source.sparkSession, 1000):
+        described = cut_lineage(described.select("doc_id", "_d.*"))
     nodes = described.where("node <> 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("spare").alias("spare"), F.min("doc_id").alias("doc_id"))
 
-    index = source.select("text").mapInArrow(_indexer(percent), "key long, node long")
+    index = described.select(F.explode("keys").alias("key"), "node")
     on_key, whole = Window.partitionBy("key").orderBy("node"), Window.partitionBy("key")
     shared = index.withColumns({
         "before": F.lag("node").over(on_key), "first": F.min("node").over(whole), "last": F.max("node").over(whole),
@@ -187,17 +207,18 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     pairs = (_pairs(rare, rare, percent)
              .unionAll(later.select(F.col("first").alias("a"), F.col("node").alias("b")))
              .unionAll(later.select(F.col("before").alias("a"), F.col("node").alias("b"))).distinct())
-    links = _verified(pairs, source, nodes, percent)
+    links = _verified(pairs, source, described, percent)
 
     # Nodes that common segments may have kept apart: those without enough other segments.
     roots = smallest_reachable(links)
     placed = common.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    unsure = common.groupBy("node").agg((F.count("*") > F.first("spare")).alias("unsure")).where("unsure")
+    unsure = (common.groupBy("node", F.col("key") % 2).agg((F.count("*") > F.first("spare")).alias("unsure"))
+              .where("unsure").select("node", "unsure").distinct())
     placed = cut_lineage(placed.join(apart, "key", "left_semi").join(unsure, "node", "left")
                          .select("key", "node", "size", "root", "unsure"))
     rest = _pairs(placed.where("unsure"), placed, percent).distinct()
-    more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), source, nodes, percent)
+    more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), source, described, percent)
     roots = smallest_reachable(links.unionAll(more))
 
     group = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))

@@ -203,21 +203,31 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rare = shared.join(counts.where(F.col("n") <= FEW), "key")
     common = cut_lineage(shared.join(counts.where(F.col("n") > FEW), "key"))
 
-    later = common.where("before is not null").select("node", "first", "before")
+    # The star's centre is the node on most common keys: of edited copies, the one closest to the original.
+    reach = common.groupBy("node").agg(F.count("*").alias("reach"))
+    centres = common.join(reach, "node").groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("first"))
+    later = common.drop("first").join(centres, "key").where("node <> first").select(
+        "node", "first", F.coalesce("before", "first").alias("before"))
     pairs = (_pairs(rare, rare, percent)
-             .unionAll(later.select(F.col("first").alias("a"), F.col("node").alias("b")))
-             .unionAll(later.select(F.col("before").alias("a"), F.col("node").alias("b"))).distinct())
+             .unionAll(later.select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")))
+             .unionAll(later.select(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b")))
+             .distinct())
     links = _verified(pairs, source, described, percent)
 
-    # Nodes that common segments may have kept apart: those without enough other segments.
+    # Rare keys find all links of a set that has enough of them. The others also ask on as many common keys as
+    # they lack, the least common first.
+    on_node = Window.partitionBy("node", F.col("key").bitwiseAND(F.lit(1)))
+    lacking = F.count("*").over(on_node) - F.col("spare")
     roots = smallest_reachable(links)
-    placed = common.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    unsure = (common.groupBy("node", F.col("key") % 2).agg((F.count("*") > F.first("spare")).alias("unsure"))
-              .where("unsure").select("node", "unsure").distinct())
-    placed = cut_lineage(placed.join(apart, "key", "left_semi").join(unsure, "node", "left")
-                         .select("key", "node", "size", "root", "unsure"))
-    rest = _pairs(placed.where("unsure"), placed, percent).distinct()
+    placed = (common.withColumn("asks", F.row_number().over(on_node.orderBy("n", "key")) <= lacking)
+              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # On each key, all pairs of different roots have a node outside the root that holds most nodes there.
+    roots_on = placed.groupBy("key", "root").count().groupBy("key").agg(
+        F.max_by("root", "count").alias("main"), F.count("*").alias("n_roots")).where("n_roots > 1")
+    placed = cut_lineage(placed.join(roots_on, "key").select(
+        "key", "node", "size", "root", "asks", (F.col("root") != F.col("main")).alias("outside")))
+    rest = (_pairs(placed.where("asks and outside"), placed, percent)
+            .unionAll(_pairs(placed.where("asks and not outside"), placed.where("outside"), percent)).distinct())
     more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), source, described, percent)
     roots = smallest_reachable(links.unionAll(more))
 

@@ -102,15 +102,3 @@ def derived_features(leads: DataFrame, group: str | None = None, keep: list[str]
     pairs = groups[group] if group else [x for g in groups.values() for x in g]
     keep = keep if keep is not None else ["lead_id"]
     return leads.select(*[F.col(k) for k in keep], *[expr.cast("double").alias(name) for name, expr in pairs])
-
-
-def required_inputs() -> list[str]:
-    """Raw lead columns the derived features read; scoring checks them up front."""
-    return sorted({
-        "user_active_days_30d", "user_age_days", "prior_assignments_30d", "leadgen_prev_positive_30d",
-        "leadgen_prev_assigned_30d", "leadgen_prev_answered_30d", "seller_response_rate_30d",
-        "seller_inventory_count", "seller_page_views_30d", "item_price_log", "car_age_years",
-        "mileage_km_log", "item_views_30d", "item_views_7d", "item_views_1d", "search_views_30d",
-        "item_favorites_30d", "detail_expands_30d", "photo_swipes_30d", "query_refinements_30d",
-        "user_contacts_30d", "user_contacts_7d", "chat_opens_30d", "call_clicks_30d", "search_views_7d",
-    })

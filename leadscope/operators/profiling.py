@@ -153,13 +153,18 @@ def missingness_correlation(df: DataFrame, columns: list[str] = MASK_COLUMNS) ->
     from pyspark.ml.stat import Correlation
 
     masks = df.select(*[_missing(c, df.schema[c].dataType).cast("double").alias(c) for c in columns])
+    counts = masks.agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in columns]).first()
+    constant = {c for c in columns if counts[c] in (None, 0.0, float(counts["_n"]))}
+    if len(constant) == len(columns):  # also any table of fewer than two rows
+        return df.sparkSession.createDataFrame([(a, b, None) for a in columns for b in columns],
+                                               "col_a string, col_b string, r double")
     vec = VectorAssembler(inputCols=columns, outputCol="_m").transform(masks).select("_m")
     matrix = Correlation.corr(vec, "_m", "pearson").head()[0].toArray()
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             r = float(matrix[i][j])
-            rows.append((a, b, None if math.isnan(r) else (1.0 if i == j else max(-1.0, min(1.0, r)))))
+            rows.append((a, b, None if math.isnan(r) or {a, b} & constant else (1.0 if i == j else max(-1.0, min(1.0, r)))))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 

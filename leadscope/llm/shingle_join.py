@@ -12,8 +12,11 @@ smallest the whole set with its one-deletion neighbourhood.
 Equal sets are one node from the start. Segments shared by few nodes give all
 their pairs. A segment shared by many nodes gives a star and a chain of pairs;
 afterwards the nodes there that are still apart, and that have too few rare
-segments to have been found by those, are compared too. All pairs are verified
-on the full sets, so no link is lost and none is wrong.
+segments to have been found by those, are compared too. As similar sets share
+many segments, the rarest one that they share is among the first of both, so only
+those are compared there. A parity sketch of each set (an odd sketch) rules out
+most pairs inside the join. All pairs left are verified on the full sets, so no
+link is lost and none is wrong.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer
 than five words has its whole word sequence as its one shingle.
@@ -21,7 +24,7 @@ than five words has its whole word sequence as its one shingle.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope.llm.components import smallest_reachable
@@ -36,6 +39,8 @@ SCHEMES = [(1, 0), (8, 1), (16, 1), (32, 1), (64, 2), (128, 2)] + [(1 << k, 3.5)
 _STARTS = np.array([s for s, _ in SCHEMES])
 #: Nodes on one segment key up to which all pairs are formed.
 FEW = 6
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 32
 #: Ids up to which a semi-join may broadcast them.
 MAX_BROADCAST = 4_000_000
 
@@ -96,34 +101,32 @@ def segment_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, i
 def _describer(percent: int):
     """Size, node, segment keys and sketch of each text, and how many of its keys may be overlooked.
 
-    The sketch counts the shingles in 256 ranges. Two sets differ at least as much
-    as their sketches, which rules out most pairs without the sets.
+    The sketch has one bit for each of 2,048 ranges of hashes: whether an odd number
+    of shingles lies there. Two sets differ in at least as many shingles as their
+    sketches in bits.
     """
     def describe(texts: pa.Array) -> pa.Array:
         rows = []
         for s in shingle_sets(texts):
             by_band = segment_keys(s, percent) if len(s) else [(s, 0)]
             spare = min(n for _, n in by_band)
-            counts = np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256), 255)
-            rows.append((len(s), node_of(s), spare, counts.astype(np.uint8).tobytes(),
+            odd = np.bincount((s >> np.uint64(53)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+            rows.append((len(s), node_of(s), spare, np.packbits(odd.astype(bool)).view(np.int64),
                          np.concatenate([keys for keys, _ in by_band])))
         size, node, spare, sketch, keys = zip(*rows) if rows else [()] * 5
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.uint64), *keys]).astype(np.int64)
         return pa.StructArray.from_arrays(
             [pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(spare, pa.int64()),
-             pa.array(sketch, pa.binary()), pa.ListArray.from_arrays(ends, pa.array(flat))],
+             pa.array(sketch, pa.list_(pa.int64())), pa.ListArray.from_arrays(ends, pa.array(flat))],
             ["n_shingles", "node", "spare", "sketch", "keys"])
     return describe
 
 
-def _may_link(percent: int):
-    """Whether two sketches and sizes leave room for a link."""
-    def compare(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), 256).astype(np.int16)
-                for x in (left, right))
-        return pa.array(np.abs(a - b).sum(1) * (100 + percent) <= (100 - percent) * sizes.to_numpy())
-    return compare
+def _may_link(a: str, b: str, sizes: Column, percent: int) -> Column:
+    """Whether the sketches in columns ``a`` and ``b`` leave room for a link of sets with these sizes together."""
+    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS))
+    return differing * (100 + percent) <= (100 - percent) * sizes
 
 
 def _sets(texts: pa.Array) -> pa.Array:
@@ -161,10 +164,9 @@ def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent
     spark = source.sparkSession
     pairs = cut_lineage(pairs)
     sketches = described.select("node", "sketch", "n_shingles").join(needed(), "node", "left_semi").dropDuplicates(["node"])
-    likely = both(sketches, "sketch", "n_shingles").where(F.arrow_udf(_may_link(percent), "boolean")(
-        "sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
-    with small_batches(spark, 1000):
-        pairs = cut_lineage(likely.select("a", "b"))
+    likely = both(sketches, "sketch", "n_shingles").where(
+        _may_link("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"), percent))
+    pairs = cut_lineage(likely.select("a", "b"))
     ids = described.select("node", "doc_id").join(needed(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = _among(source, cut_lineage(ids.select("doc_id").distinct()), "doc_id")
     sets = texts.withColumn("_s", F.arrow_udf(_sets, "struct<node:long,shingles:array<long>>")("text")).select("_s.*")
@@ -186,7 +188,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     equal shingle sets.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = "struct<n_shingles:long,node:long,spare:long,sketch:binary,keys:array<long>>"
+    kind = "struct<n_shingles:long,node:long,spare:long,sketch:array<long>,keys:array<long>>"
     described = source.withColumn("_d", F.arrow_udf(_describer(percent), kind)("text"))
     with small_batches(source.sparkSession, 1000):
         described = cut_lineage(described.select("doc_id", "_d.*"))
@@ -215,17 +217,24 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     links = _verified(pairs, source, described, percent)
 
     # Rare keys find all links of a set that has enough of them. The others also ask on as many common keys as
-    # they lack, the least common first.
+    # they lack, the least common first. The smaller set of a pair may differ in a few more shingles than its own
+    # size tells, so it answers on so many keys more.
     on_node = Window.partitionBy("node", F.col("key").bitwiseAND(F.lit(1)))
     lacking = F.count("*").over(on_node) - F.col("spare")
+    more_differing = F.floor(F.col("size") * ((100 - percent) ** 2 / (percent * (100 + percent)))) + 1
     roots = smallest_reachable(links)
-    placed = (common.withColumn("asks", F.row_number().over(on_node.orderBy("n", "key")) <= lacking)
+    placed = (common.withColumns({"place": F.row_number().over(on_node.orderBy("n", "key")), "lacking": lacking})
+              .where(F.col("place") <= F.col("lacking") + more_differing)
+              .withColumn("asks", F.col("place") <= F.col("lacking"))
               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     # On each key, all pairs of different roots have a node outside the root that holds most nodes there.
     roots_on = placed.groupBy("key", "root").count().groupBy("key").agg(
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_roots")).where("n_roots > 1")
     placed = cut_lineage(placed.join(roots_on, "key").select(
         "key", "node", "size", "root", "asks", (F.col("root") != F.col("main")).alias("outside")))
+    sketches = described.select("node", "sketch").join(
+        placed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    placed = placed.join(sketches, "node")
     rest = (_pairs(placed.where("asks and outside"), placed, percent)
             .unionAll(_pairs(placed.where("asks and not outside"), placed.where("outside"), percent)).distinct())
     more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), source, described, percent)
@@ -240,11 +249,15 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs on the same key whose sizes allow a link; the left node is the larger set."""
-    left = left.select("key", F.col("node").alias("l"), F.col("size").alias("l_size"),
-                       (F.col("root") if "root" in left.columns else F.lit(-1)).alias("l_root"))
-    right = right.select("key", F.col("node").alias("r"), F.col("size").alias("r_size"),
-                         (F.col("root") if "root" in right.columns else F.lit(-2)).alias("r_root"))
-    fits = ((F.col("l") != F.col("r")) & (F.col("l_root") != F.col("r_root")) & (F.col("l_size") >= F.col("r_size"))
+    """Pairs on the same key whose sizes, and roots and sketches if given, allow a link; the left set is the larger."""
+    given = [c for c in ("node", "size", "root", "sketch") if c in left.columns]
+    left, right = (df.select("key", *[F.col(c).alias(f"{side}_{c}") for c in given])
+                   for df, side in ((left, "l"), (right, "r")))
+    fits = ((F.col("l_node") != F.col("r_node")) & (F.col("l_size") >= F.col("r_size"))
             & (100 * F.col("r_size") >= percent * F.col("l_size")))
-    return left.join(right, "key").where(fits).select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b"))
+    if "root" in given:
+        fits &= F.col("l_root") != F.col("r_root")
+    if "sketch" in given:
+        fits &= _may_link("l_sketch", "r_sketch", F.col("l_size") + F.col("r_size"), percent)
+    return left.join(right, "key").where(fits).select(
+        F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))

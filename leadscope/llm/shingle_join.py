@@ -15,7 +15,7 @@ afterwards the nodes there that are still apart, and that have too few rare
 segments to have been found by those, are compared too. As similar sets share
 many segments, the rarest one that they share is among the first of both, so only
 those are compared there. A parity sketch of each set (an odd sketch) rules out
-most pairs inside the join. All pairs left are verified on the full sets, so no
+most pairs without the sets. All pairs left are verified on the full sets, so no
 link is lost and none is wrong.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer
@@ -232,9 +232,6 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_roots")).where("n_roots > 1")
     placed = cut_lineage(placed.join(roots_on, "key").select(
         "key", "node", "size", "root", "asks", (F.col("root") != F.col("main")).alias("outside")))
-    sketches = described.select("node", "sketch").join(
-        placed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    placed = placed.join(sketches, "node")
     rest = (_pairs(placed.where("asks and outside"), placed, percent)
             .unionAll(_pairs(placed.where("asks and not outside"), placed.where("outside"), percent)).distinct())
     more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), source, described, percent)
@@ -249,15 +246,13 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs on the same key whose sizes, and roots and sketches if given, allow a link; the left set is the larger."""
-    given = [c for c in ("node", "size", "root", "sketch") if c in left.columns]
+    """Pairs on the same key whose sizes, and roots if given, allow a link; the left set is the larger."""
+    given = [c for c in ("node", "size", "root") if c in left.columns]
     left, right = (df.select("key", *[F.col(c).alias(f"{side}_{c}") for c in given])
                    for df, side in ((left, "l"), (right, "r")))
     fits = ((F.col("l_node") != F.col("r_node")) & (F.col("l_size") >= F.col("r_size"))
             & (100 * F.col("r_size") >= percent * F.col("l_size")))
     if "root" in given:
         fits &= F.col("l_root") != F.col("r_root")
-    if "sketch" in given:
-        fits &= _may_link("l_sketch", "r_sketch", F.col("l_size") + F.col("r_size"), percent)
     return left.join(right, "key").where(fits).select(
         F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))

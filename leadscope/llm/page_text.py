@@ -1,11 +1,14 @@
 """Main text of web pages, without what the site repeats around it.
 
-A page's article or main element is its text. Pages without one keep all of
-their body except site templates: the subtrees of every page are hashed and
-counted per host, and those that recur on ``min_pages`` pages of the host are
-removed. Menus, footers, forms, adverts and the like are removed wherever their
-element or class names them. Inside an article nothing is removed for recurring,
-as articles may quote or repeat each other.
+The subtrees of every page are hashed and counted per host, and those
+that recur on ``min_pages`` pages are site templates: their blocks are removed. An article or main element guards its text:
+there a subtree must recur on half of the host's pages, as articles may quote each
+other, and if most of the article recurs, the pages are versions of one article and
+it stays whole. A host with too few pages to count has no known templates; there the
+article or main element is the text of a page that has one.
+
+Menus, footers, forms, adverts and the like are removed wherever their element or a
+class name, id or role names them.
 
 Null and empty pages have no text; broken markup is read as far as it goes.
 """
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from leadscope.llm.frames import add_fields
 from leadscope.llm.url_filter import url_parts
+from leadscope.session import cut_lineage
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?"
                     r"(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -34,37 +38,43 @@ _NOISE = set("nav navigation navbar menu sidebar footer header banner cookie coo
              "newsletter subscribe pagination widget contentinfo complementary".split())
 
 
+#: Share of a host's pages from which a subtree inside articles is a template.
+ARTICLE_SHARE = 0.5
+#: Template hashes up to which they are broadcast.
+MAX_BROADCAST = 1_000_000
+
+
 def _is_noise(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in _DROPPED or tag == "header" and not in_main:
         return True
-    return any(word in _NOISE for m in _NAMES.finditer(attributes)
-               for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())) and tag not in ("html", "body")
+    return tag not in ("html", "body") and any(
+        word in _NOISE for m in _NAMES.finditer(attributes)
+        for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+
 
+def parse_page(page: str) -> list[tuple[str, bool, list[int]]]:
+    """The page's blocks: text, whether it stands in an article or main element, and the subtrees around it.
 
-def parse_page(page: str) -> tuple[str | None, list[dict], list[int]]:
-    """Main text if the page marks it, else its blocks with their subtrees; and the subtrees around the main text."""
-    stack: list[list] = []  # tag, noise, main, first block
-    blocks: list[tuple[str, bool]] = []
-    within: list[list[int]] = []
+    The last bit of a subtree's hash tells whether it stands in an article.
+    """
+    stack: list[tuple[str, bool, bool, int]] = []  # tag, noise, main, first block
+    blocks: list[tuple[str, bool, list[int]]] = []
     current: list[str] = []
-    outside: set[int] = set()
 
     def end_block():
         text = " ".join(entities.unescape("".join(current)).split()) if current else ""
         current.clear()
         if text:
-            blocks.append((text, bool(stack) and stack[-1][2]))
-            within.append([])
+            blocks.append((text, bool(stack) and stack[-1][2], []))
 
     def close(depth: int):
         end_block()
         while len(stack) > depth:
             tag, _, main, first = stack.pop()
-            if not main and len(blocks) > first and tag not in ("html", "body"):
-                tree = xxhash.xxh64_intdigest(tag + "\0" + "\0".join(t for t, _ in blocks[first:])) - (1 << 63)
-                outside.add(tree)
-                for own in within[first:]:
-                    own.append(tree)
+            if len(blocks) > first and tag not in ("html", "body"):
+                tree = xxhash.xxh64_intdigest(tag + "\0" + "\0".join(b[0] for b in blocks[first:])) - (1 << 63)
+                for _, _, own in blocks[first:]:
+                    own.append(tree & ~1 | main)
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -89,40 +99,64 @@ def parse_page(page: str) -> tuple[str | None, list[dict], list[int]]:
         if tag not in _EMPTY:
             noise, main = stack[-1][1:3] if stack else (False, False)
             noise = noise or _is_noise(tag, token[4], main)
-            stack.append([tag, noise, not noise and (main or tag in ("article", "main")), len(blocks)])
+            stack.append((tag, noise, not noise and (main or tag in ("article", "main")), len(blocks)))
     if at < len(page) and not (stack and stack[-1][1]):
         current.append(page[at:])
     close(0)
-    if any(main for _, main in blocks):
-        return "\n\n".join(t for t, main in blocks if main), [], sorted(outside)
-    return None, [{"text": t, "trees": w} for (t, _), w in zip(blocks, within)], sorted(outside)
-
-
-_BLOCK = pa.struct([("text", pa.string()), ("trees", pa.list_(pa.int64()))])
-
-
-def _parse(pages: pa.Array) -> pa.Array:
-    main, blocks, trees = zip(*[parse_page(p.as_py() or "") for p in pages]) if len(pages) else ((), (), ())
-    return pa.StructArray.from_arrays([pa.array(main, pa.string()), pa.array(blocks, pa.list_(_BLOCK)),
-                                       pa.array(trees, pa.list_(pa.int64()))], ["main", "blocks", "trees"])
+    return blocks
+
+
+def _count(pages: pa.Array) -> pa.Array:
+    """A hash of each page's text, of its article if it has one, and its distinct subtrees."""
+    keys, trees = [], []
+    for page in pages:
+        blocks = parse_page(page.as_py() or "")
+        text = [t for t, main, _ in blocks if main] or [t for t, _, _ in blocks]
+        keys.append(xxhash.xxh64_intdigest("\0".join(text)) - (1 << 63) if text else None)
+        trees.append(sorted({tree for _, _, own in blocks for tree in own}))
+    return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(trees, pa.list_(pa.int64()))], ["key", "trees"])
+
+
+def main_text(page: str, templates: set[int] | None) -> str:
+    """The page's text without the host's templates; None: the host has too few pages to know them."""
+    blocks = parse_page(page)
+    article = [t for t, main, _ in blocks if main]
+    if templates is None:
+        return "\n\n".join(article or [t for t, _, _ in blocks])
+    kept = [templates.isdisjoint(own) for _, _, own in blocks]
+    left = sum(len(t) for (t, main, _), keep in zip(blocks, kept) if main and keep)
+    whole = 2 * left < sum(map(len, article))
+    return "\n\n".join(t for (t, main, _), keep in zip(blocks, kept) if keep or main and whole)
+
+
+def _texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
+    known = (None if t is None else set(t) for t in templates.to_pylist())
+    return pa.array([main_text(p.as_py() or "", t) for p, t in zip(pages, known)], pa.string())
+
+
+def site_templates(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Each host with at least ``min_pages`` texts, and its template subtrees, from (host, html)."""
+    read = pages.where("host is not null").select(
+        "host", F.arrow_udf(_count, "struct<key:long,trees:array<long>>")("html").alias("page")).select("host", "page.*")
+    read = read.where("key is not null")
+    hosts = read.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    share = F.when(F.col("tree").bitwiseAND(F.lit(1)) == 1, ARTICLE_SHARE).otherwise(0)
+    trees = (read.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree")
+             .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+             .join(hosts, "host").where(F.col("n") >= share * F.col("pages")))
+    # A page has few subtrees and each template is on many pages, so a host has few templates.
+    by_host = trees.groupBy("host").agg(F.collect_list("tree").alias("trees"))
+    return hosts.join(by_host, "host", "left").select(
+        "host", F.coalesce("trees", F.array().cast("array<long>")).alias("templates"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 5) -> DataFrame:
     """``pages`` plus ``text``: the blocks of the main text, joined by an empty line."""
-    parse = F.arrow_udf(_parse, "struct<main:string,blocks:array<struct<text:string,trees:array<long>>>,trees:array<long>>")
     host = url_parts(F.col(url))[0]
-    read = pages.withColumns({"__host": host, "__page": parse(F.col(html))})
-    marked = add_fields(read.where("__page.main is not null"), F.struct(F.col("__page.main").alias("text")), ["text"])
-
-    # Pages that mark no main text: one copy of each is cut into blocks, and blocks in site templates go.
-    loose = read.where("__page.main is null").withColumn("__key", F.sha2(F.col(html), 256))
-    templates = (read.select("__host", F.explode("__page.trees").alias("tree")).groupBy("__host", "tree")
-                 .count().where(F.col("count") >= min_pages).select("__host", "tree"))
-    blocks = loose.dropDuplicates(["__host", "__key"]).select("__host", "__key", F.posexplode("__page.blocks"))
-    repeated = (blocks.select("__host", "__key", "pos", F.explode("col.trees").alias("tree"))
-                .join(templates, ["__host", "tree"]).select("__host", "__key", "pos").distinct())
-    kept = (blocks.join(repeated, ["__host", "__key", "pos"], "left_anti").groupBy("__host", "__key")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "col.text"))).alias("__kept")))
-    text = F.coalesce(F.array_join("__kept.text", "\n\n"), F.lit(""))
-    rest = add_fields(loose.join(kept, ["__host", "__key"], "left"), F.struct(text.alias("text")), ["text"])
-    return marked.unionByName(rest.select(*marked.columns)).drop("__host", "__page")
+    templates = cut_lineage(site_templates(pages.select(host.alias("host"), F.col(html).alias("html")), min_pages))
+    size = templates.agg(F.sum(F.size("templates") + 1)).first()[0] or 0
+    templates = templates.select(F.col("host").alias("__host"), F.col("templates").alias("__templates"))
+    read = pages.withColumn("__host", host).join(
+        F.broadcast(templates) if size <= MAX_BROADCAST else templates, "__host", "left")
+    text = F.arrow_udf(_texts, "string")(F.col(html), F.col("__templates"))
+    return add_fields(read, F.struct(text.alias("text")), ["text"]).drop("__host", "__templates")

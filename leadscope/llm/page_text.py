@@ -1,7 +1,8 @@
 """Main text of web pages, without what the site repeats around it.
 
-The subtrees of every page are hashed and counted per host, and those
-that recur on ``min_pages`` pages are site templates: their blocks are removed. An article or main element guards its text:
+The subtrees of every page are hashed and counted per host, once for each distinct
+text, and those that recur on ``min_pages`` pages and a share of the host's pages are
+site templates: their blocks are removed. An article or main element guards its text:
 there a subtree must recur on half of the host's pages, as articles may quote each
 other, and if most of the article recurs, the pages are versions of one article and
 it stays whole. A host with too few pages to count has no known templates; there the
@@ -38,8 +39,8 @@ _NOISE = set("nav navigation navbar menu sidebar footer header banner cookie coo
              "newsletter subscribe pagination widget contentinfo complementary".split())
 
 
-#: Share of a host's pages from which a subtree inside articles is a template.
-ARTICLE_SHARE = 0.5
+#: Shares of a host's distinct pages from which a subtree is a template, outside and inside articles.
+SHARE, ARTICLE_SHARE = 0.1, 0.5
 #: Template hashes up to which they are broadcast.
 MAX_BROADCAST = 1_000_000
 
@@ -135,13 +136,13 @@ def _texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def site_templates(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Each host with at least ``min_pages`` texts, and its template subtrees, from (host, html)."""
+    """Each host with at least ``min_pages`` distinct texts, and its template subtrees, from (host, html)."""
     read = pages.where("host is not null").select(
         "host", F.arrow_udf(_count, "struct<key:long,trees:array<long>>")("html").alias("page")).select("host", "page.*")
-    read = read.where("key is not null")
-    hosts = read.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    share = F.when(F.col("tree").bitwiseAND(F.lit(1)) == 1, ARTICLE_SHARE).otherwise(0)
-    trees = (read.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree")
+    distinct = read.where("key is not null").groupBy("host", "key").agg(F.min("trees").alias("trees"))
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    share = F.when(F.col("tree").bitwiseAND(F.lit(1)) == 1, ARTICLE_SHARE).otherwise(SHARE)
+    trees = (distinct.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree")
              .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
              .join(hosts, "host").where(F.col("n") >= share * F.col("pages")))
     # A page has few subtrees and each template is on many pages, so a host has few templates.

@@ -9,7 +9,7 @@ it stays whole. A host with too few pages to count has no known templates; there
 article or main element is the text of a page that has one.
 
 Menus, footers, forms, adverts and the like are removed wherever their element or a
-class name, id or role names them.
+whole class name, id or role names them, unless they hold the page's article.
 
 Null and empty pages have no text; broken markup is read as far as it goes.
 """
@@ -33,6 +33,8 @@ _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins
               "strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _DROPPED = set("nav footer aside form button select dialog menu head object canvas audio video".split())
+#: Elements that never hold the page's own article.
+_ASIDE = _DROPPED - {"form", "object"}
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NOISE = set("nav navigation navbar menu sidebar footer header banner cookie cookies consent notice popup modal ad ads "
              "advert advertisement sponsored promo share social comment comments related breadcrumb breadcrumbs "
@@ -49,18 +51,20 @@ def _is_noise(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in _DROPPED or tag == "header" and not in_main:
         return True
     return tag not in ("html", "body") and any(
-        word in _NOISE for m in _NAMES.finditer(attributes)
-        for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+        name in _NOISE for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
 
 
-def parse_page(page: str) -> list[tuple[str, bool, list[int]]]:
+def parse_page(page: str, holders: frozenset[int] = frozenset()) -> list[tuple[str, bool, list[int]]]:
     """The page's blocks: text, whether it stands in an article or main element, and the subtrees around it.
 
-    The last bit of a subtree's hash tells whether it stands in an article.
+    The last bit of a subtree's hash tells whether it stands in an article. ``holders`` are places of
+    elements that are not noise whatever their names, because they hold the article.
     """
-    stack: list[tuple[str, bool, bool, int]] = []  # tag, noise, main, first block
+    stack: list[tuple[str, bool, bool, int, int]] = []  # tag, noise, main, first block, place
     blocks: list[tuple[str, bool, list[int]]] = []
     current: list[str] = []
+    seen: set[str] = set()
+    found: set[int] = set()
 
     def end_block():
         text = " ".join(entities.unescape("".join(current)).split()) if current else ""
@@ -71,7 +75,7 @@ def parse_page(page: str) -> list[tuple[str, bool, list[int]]]:
     def close(depth: int):
         end_block()
         while len(stack) > depth:
-            tag, _, main, first = stack.pop()
+            tag, _, main, first, _ = stack.pop()
             if len(blocks) > first and tag not in ("html", "body"):
                 tree = xxhash.xxh64_intdigest(tag + "\0" + "\0".join(b[0] for b in blocks[first:])) - (1 << 63)
                 for _, _, own in blocks[first:]:
@@ -99,8 +103,15 @@ def parse_page(page: str) -> list[tuple[str, bool, list[int]]]:
         end_block()
         if tag not in _EMPTY:
             noise, main = stack[-1][1:3] if stack else (False, False)
-            noise = noise or _is_noise(tag, token[4], main)
-            stack.append((tag, noise, not noise and (main or tag in ("article", "main")), len(blocks)))
+            first = tag in ("article", "main") and tag not in seen and not any(e[0] in _ASIDE for e in stack)
+            if first:
+                seen.add(tag)
+                if noise:
+                    found.update(e[4] for e in stack)
+            noise = noise or not first and token.start() not in holders and _is_noise(tag, token[4], main)
+            stack.append((tag, noise, not noise and (main or tag in ("article", "main")), len(blocks), token.start()))
+    if found - holders:
+        return parse_page(page, holders | found)
     if at < len(page) and not (stack and stack[-1][1]):
         current.append(page[at:])
     close(0)

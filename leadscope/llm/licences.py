@@ -1,7 +1,8 @@
 """Licences of texts, recognised by their sentences.
 
-Known licence sentences have identifiers. A text's sentences are normalised and
-looked up, and the identifiers found, in text order, are matched against rules in
+Known licence sentences have identifiers. They are found in the normalised text where
+they begin and end at the end of a sentence or line, however many colons and line
+breaks stand inside them. The identifiers found, in text order, are matched against rules in
 a fixed order: the longest sequences first, each using up what it matched. One
 clause that several licences share thus counts for the licence whose whole
 sequence stands there. Null and empty texts have no licence.
@@ -9,6 +10,8 @@ sequence stands there. Null and empty texts have no licence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,21 +51,31 @@ for _terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         SENTENCES[_name.lower()] = f"Licensed under CC {_terms} {_version}."
         RULES.append(([_name.lower()], _name))
 
-#: Every known sentence holds one of these, so other texts need not be cut into sentences.
+#: Every known sentence holds one of these, so other texts need not be searched for sentences.
 MENTIONS = r"(?i)licen[sc]e|permission|redistribution"
 _ENDS = r"(?<=[.!?:])\s+|\n(?=\s*\n|\s*[A-Z(])"
+#: Stands for an end in normalised texts.
+_END = "\x01"
 
 
 def _normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def _any_of(wordings: list[str]) -> str:
+    """A pattern for the sentences in a normalised text; the longest are tried first."""
+    words = sorted((re.findall("[a-z0-9]+", w.lower()) for w in wordings), key=len, reverse=True)
+    return f"{_END} ?(?:{'|'.join(f'[ {_END}]+'.join(w) for w in words)})(?= ?{_END})"
+
+
 def find_licences(docs: DataFrame, text: str = "text", sentences: dict[str, str] | None = None,
                   rules: list[tuple[list[str], str]] | None = None, mentions: str = MENTIONS) -> DataFrame:
     """``docs`` plus ``sentence_ids`` in text order and the distinct ``licences`` that they make up."""
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*[x for name, wording in sentences.items() for x in (_normal(F.lit(wording)), F.lit(name))])
-    cut = F.when(F.col(text).rlike(mentions), F.split(text, _ENDS))
+    ends = F.regexp_replace(F.translate(text, _END, " "), _ENDS, _END)
+    line = F.concat(F.lit(_END), F.regexp_replace(F.lower(ends), f"[^a-z0-9{_END}]+", " "), F.lit(_END))
+    found = F.when(F.col(text).rlike(mentions), F.regexp_extract_all(line, F.lit(_any_of(list(sentences.values()))), F.lit(0)))
     ids = F.filter(F.transform("__sentences", lambda s: F.try_element_at(known, _normal(s))), lambda i: i.isNotNull())
     ordered = sorted(rules, key=lambda rule: -len(rule[0]))
     table = F.array(*[F.struct(F.lit("".join(f"<{i}>" for i in ids_)).alias("ids"), F.lit(name).alias("licence"))
@@ -77,6 +90,6 @@ def find_licences(docs: DataFrame, text: str = "text", sentences: dict[str, str]
     line = F.array_join(F.transform("sentence_ids", lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "")
     start = F.struct(line.alias("rest"), F.array().cast("array<string>").alias("found"))
     none = F.array().cast("array<string>")
-    return (docs.withColumn("__sentences", cut).withColumn("sentence_ids", F.coalesce(ids, none)).drop("__sentences")
+    return (docs.withColumn("__sentences", found).withColumn("sentence_ids", F.coalesce(ids, none)).drop("__sentences")
             .withColumn("licences", F.when(F.size("sentence_ids") > 0, F.array_sort(F.array_distinct(
                 F.aggregate(table, start, step, lambda s: s["found"])))).otherwise(none)))

@@ -39,6 +39,8 @@ WINDOWS = [("12h", 12), ("1d", 24), ("3d", 72), ("7d", 168), ("14d", 336), ("30d
 HALF_LIVES = [("24h", 24.0), ("168h", 168.0)]
 # Event types whose share of all typed events is a feature.
 RATIO_TYPES = ["item_view", "search", "favorite", "chat_open", "call_click", "detail_expand", "photo_swipe"]
+# Groups of columns into which event types and contexts outside the vocabularies are hashed.
+RARE_TYPE_GROUPS, RARE_CONTEXT_GROUPS = 4, 16
 # A new session starts after a gap of strictly more than this many hours.
 SESSION_GAP_HOURS = 6
 # Epsilon in the denominators of type shares and decay momentum.
@@ -206,12 +208,23 @@ def feature_names(prefix: str, values: list[str], suffix: str = "") -> list[tupl
     return out
 
 
+def type_features(event_types: list[str]) -> list[str]:
+    """Column-name stems of the vocabulary event types, then of the groups that the other types share."""
+    return [name for _, name in feature_names("ev_", event_types + [f"rare_{i}" for i in range(RARE_TYPE_GROUPS)])]
+
+
+def context_features(contexts: list[str]) -> list[str]:
+    """Share columns of the vocabulary contexts, then of the groups that the other contexts share."""
+    return [name for _, name in feature_names("ctx_share_", contexts + [f"rare_{i}" for i in range(RARE_CONTEXT_GROUPS)])]
+
+
 def lead_summary(stats: DataFrame, event_types: list[str] | None = None,
                  contexts: list[str] | None = None) -> DataFrame:
     """One row per lead with history: every event feature that needs no default.
 
     ``event_types`` and ``contexts`` are the learned vocabularies that name the
-    wide per-type and per-context columns; ``None`` leaves those out.
+    wide per-type and per-context columns; values outside them are hashed into a
+    fixed number of shared columns. ``None`` leaves those columns out.
     """
     rows = _all("n")
     ev_cnt = _all("n_typed")
@@ -285,39 +298,41 @@ def lead_summary(stats: DataFrame, event_types: list[str] | None = None,
         F.coalesce(F.col("_last_type.value"), F.lit("missing")).alias("last_event_type"),
     ]
     summary = agg.select(*out)
-    if event_types:
+    if event_types is not None:
         summary = summary.join(_type_pivot(stats, event_types), "lead_id", "left")
-    if contexts:
+    if contexts is not None:
         summary = summary.join(_context_pivot(stats, contexts), "lead_id", "left").select(
             *[c for c in summary.columns if c != "_ctx_rows"],
             *[F.coalesce(F.try_divide(F.col(f"_ctxn_{i}"), F.col("_ctx_rows")), F.lit(0.0)).alias(name)
-              for i, (_, name) in enumerate(feature_names("ctx_share_", contexts))])
+              for i, name in enumerate(context_features(contexts))])
     return summary.drop("_ctx_rows")
 
 
-def _value_index(values: list[str]) -> F.Column:
-    """1-based position of ``text`` in ``values`` (0 when absent)."""
-    return F.array_position(F.array(*[F.lit(v) for v in values]), F.col("text"))
+def _value_index(values: list[str], groups: int) -> F.Column:
+    """1-based position of ``text`` in ``values``; other texts are hashed into the ``groups`` positions after them."""
+    known = F.array_position(F.array(*[F.lit(v) for v in values]).cast("array<string>"), F.col("text"))
+    group = F.pmod(F.xxhash64("text"), F.lit(groups)) + F.lit(len(values) + 1)
+    return F.when(known > 0, known).otherwise(group)
 
 
 def _type_pivot(stats: DataFrame, event_types: list[str]) -> DataFrame:
-    """Per lead, window counts and recency of each vocabulary event type, one column each."""
-    typed = stats.filter(F.col("kind") == "event_type").withColumn("_i", _value_index(event_types))
-    typed = typed.filter(F.col("_i") > 0)
-    aggs = [F.max(f"win_{label}").alias(f"c_{label}") for label, _ in WINDOWS] + [F.max("min_h").alias("r")]
-    piv = typed.groupBy("lead_id").pivot("_i", list(range(1, len(event_types) + 1))).agg(*aggs)
+    """Per lead, window counts and recency of each vocabulary event type and group of other types, one column each."""
+    names = type_features(event_types)
+    typed = stats.filter(F.col("kind") == "event_type").withColumn("_i", _value_index(event_types, RARE_TYPE_GROUPS))
+    aggs = [F.sum(f"win_{label}").alias(f"c_{label}") for label, _ in WINDOWS] + [F.min("min_h").alias("r")]
+    piv = typed.groupBy("lead_id").pivot("_i", list(range(1, len(names) + 1))).agg(*aggs)
     cols = [F.col("lead_id")]
-    for i, (_, name) in enumerate(feature_names("ev_", event_types), start=1):
+    for i, name in enumerate(names, start=1):
         cols += [F.col(f"{i}_c_{label}").cast("bigint").alias(f"{name}_c_{label}") for label, _ in WINDOWS]
         cols.append(F.col(f"{i}_r").alias(f"{name}_r"))
     return piv.select(*cols)
 
 
 def _context_pivot(stats: DataFrame, contexts: list[str]) -> DataFrame:
-    """Per lead, rows of each vocabulary context (``_ctxn_<i>``) and rows with any context."""
-    ctx = stats.filter(F.col("kind") == "ctx_seq").withColumn("_i", _value_index(contexts))
+    """Per lead, rows of each vocabulary context and group of others (``_ctxn_<i>``) and rows with any context."""
+    n = len(contexts) + RARE_CONTEXT_GROUPS
+    ctx = stats.filter(F.col("kind") == "ctx_seq").withColumn("_i", _value_index(contexts, RARE_CONTEXT_GROUPS))
     total = ctx.groupBy("lead_id").agg(F.sum("n").alias("_ctx_rows"))
-    piv = (ctx.filter(F.col("_i") > 0).groupBy("lead_id")
-           .pivot("_i", list(range(1, len(contexts) + 1))).agg(F.max("n")))
-    piv = piv.select("lead_id", *[F.col(str(i + 1)).alias(f"_ctxn_{i}") for i in range(len(contexts))])
+    piv = ctx.groupBy("lead_id").pivot("_i", list(range(1, n + 1))).agg(F.sum("n"))
+    piv = piv.select("lead_id", *[F.col(str(i + 1)).alias(f"_ctxn_{i}") for i in range(n)])
     return total.join(piv, "lead_id", "left")

@@ -7,7 +7,8 @@ context, type and slot.
 
 The per-type and per-context columns are named after vocabularies learned
 from the training history (``learn_vocabularies``), so the column set is
-fixed once and a scored batch never changes it.
+fixed once and a scored batch never changes it. All other types and contexts,
+new ones included, are hashed into a fixed set of shared columns.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from leadscope.operators.activity import (
     RATIO_TYPES,
     WINDOWS,
-    feature_names,
+    context_features,
     history_stats,
     history_vocabularies,
     lead_summary,
+    type_features,
 )
 from leadscope.operators.history import point_in_time_history
 from leadscope.session import cut_lineage
@@ -67,8 +69,8 @@ def learn_vocabularies(train_leads: DataFrame, events: DataFrame, min_leads: int
     """Event types and contexts seen in at least ``min_leads`` training histories.
 
     At most ``max_values`` of each kind are kept, the most widespread first;
-    rarer values still count in every total, they just get no column. Only
-    the chosen values (a bounded list) reach the driver.
+    rarer values share the hashed columns. Only the chosen values (a bounded
+    list) reach the driver.
     """
     return vocabulary_from_stats(history_stats(point_in_time_history(train_leads, events)), min_leads, max_values)
 
@@ -90,10 +92,9 @@ def event_feature_columns(version: int, vocab: Vocabulary) -> list[str]:
     cols = list(V1_FIXED)
     if version >= 2:
         cols += V2_EXTRA
-    for _, name in feature_names("ev_", vocab.event_types):
+    for name in type_features(vocab.event_types):
         cols += [f"{name}_c_{label}" for label, _ in WINDOWS] + [f"{name}_r"]
-    cols += [name for _, name in feature_names("ctx_share_", vocab.contexts)]
-    return cols
+    return cols + context_features(vocab.contexts)
 
 
 def attach_with_defaults(leads: DataFrame, summary: DataFrame, columns: list[str]) -> DataFrame:

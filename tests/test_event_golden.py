@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from leadscope.models.features import fit_vectorizer, prepare
 from leadscope.operators.event_features import Vocabulary, event_features
 
 T = dt.datetime
@@ -68,3 +69,27 @@ def test_ties_and_all_null_values(features):
     assert l5["ctx_mode"] == "missing" and l5["ctx_mode_ratio"] == 0 and l5["ctx_nunique"] == 0
     assert l5["slot_mode"] == -1 and l5["slot_mode_ratio"] == 0
     assert l5["last_ctx_seq"] == "missing" and l5["last_src_slot"] == -1 and l5["ev_cnt"] == 1
+
+
+def test_every_type_and_context_changes_a_feature(spark):
+    """Made-up events: one lead for each of 40 types and 40 contexts that the vocabulary lacks."""
+    at = T(2026, 4, 27, 12)
+    leads = spark.createDataFrame([(f"{k}{i}", at) for k in "tcn" for i in range(40)],
+                                  "lead_id string, assignment_ts timestamp_ntz")
+    rows = [(i, f"t{i}", at - dt.timedelta(hours=2), f"type {i}", None) for i in range(40)]
+    rows += [(i + 40, f"c{i}", at - dt.timedelta(hours=2), None, f"context {i}") for i in range(40)]
+    events = spark.createDataFrame(rows, "event_id long, lead_id string, event_ts timestamp_ntz, event_type string, "
+                                         "ctx_seq string").selectExpr("*", "double(null) src_slot", "double(null) item_price_log")
+    for vocab in (Vocabulary(["search"], ["a"]), Vocabulary()):
+        for r in event_features(leads, events, vocab, 1).collect():
+            row = r.asDict()
+            counts = sum(v for k, v in row.items() if k.startswith("ev_rare_") and k.endswith("_c_12h"))
+            shares = sum(v for k, v in row.items() if k.startswith("ctx_share_rare_"))
+            assert (counts, shares) == (r.lead_id[0] == "t", r.lead_id[0] == "c")
+
+
+def test_rare_levels_stay_apart(spark):
+    df = spark.createDataFrame([(f"level {i:02}",) for i in range(60)], "kind string")
+    spec, _ = fit_vectorizer(df, ["kind"], ["kind"], 1, Vocabulary())
+    assert len(spec.levels["kind"]) == 32
+    assert prepare(df, spec).distinct().count() > 40

@@ -108,3 +108,18 @@ def test_stream_equals_batch_and_survives_restart(spark, small):
     assert set(got) == set(expected)
     for k, v in got.items():
         assert abs(v - expected[k]) < 1e-12
+
+
+def test_stream_reads_a_file_and_a_folder_of_parts(spark, data_root, monkeypatch):
+    """Every request reaches the scorer in both layouts of the table; the scorer is a stand-in."""
+    scored = F.lit(0).alias("record_pos"), F.lit("lead").alias("lead_id"), F.lit(0.5).alias("conversion_probability")
+    monkeypatch.setattr(rs, "get_or_train_bundle", lambda *_: (None, 0))
+    monkeypatch.setattr(rs, "score_requests", lambda batch, *_, **__: (
+        batch.select("request_id", *scored), batch.limit(0), None))
+    monkeypatch.setattr(rs.tables, "read_events", lambda *_: None)
+    reqs = tables.read_requests(spark, f"{data_root}/sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reqs.repartition(3).write.parquet(f"{folder}/score_requests.parquet")
+    expected = {r[0] for r in reqs.select("request_id").collect()}
+    for data_dir in (f"{data_root}/sf0.001", folder):
+        assert {r.request_id for r in rs.stream_score_requests(spark, data_dir).collect()} == expected

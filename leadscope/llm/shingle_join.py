@@ -167,9 +167,10 @@ def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent
     likely = both(sketches, "sketch", "n_shingles").where(
         _may_link("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"), percent))
     pairs = cut_lineage(likely.select("a", "b"))
-    ids = described.select("node", "doc_id").join(needed(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = _among(source, cut_lineage(ids.select("doc_id").distinct()), "doc_id")
+    rows = described.select("node", "row").join(needed(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+    texts = _among(source, cut_lineage(rows.select("row").distinct()), "row")
     sets = texts.withColumn("_s", F.arrow_udf(_sets, "struct<node:long,shingles:array<long>>")("text")).select("_s.*")
+    sets = sets.dropDuplicates(["node"])  # rows may have the same id and text
     similar = both(sets, "shingles").where(F.arrow_udf(_verifier(percent), "boolean")("shingles_a", "shingles_b"))
     with small_batches(spark, 200):  # each row holds two whole sets
         return cut_lineage(similar.select("a", "b").distinct())
@@ -187,11 +188,12 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     included (null if no row of the group has an id); ``node`` is the same for
     equal shingle sets.
     """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn(
+        "row", F.xxhash64("doc_id", "text"))  # never null, unlike the id
     kind = "struct<n_shingles:long,node:long,spare:long,sketch:array<long>,keys:array<long>>"
     described = source.withColumn("_d", F.arrow_udf(_describer(percent), kind)("text"))
     with small_batches(source.sparkSession, 1000):
-        described = cut_lineage(described.select("doc_id", "_d.*"))
+        described = cut_lineage(described.select("doc_id", "row", "_d.*"))
     nodes = described.where("node <> 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("spare").alias("spare"), F.min("doc_id").alias("doc_id"))
 

@@ -197,7 +197,12 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     nodes = described.where("node <> 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("spare").alias("spare"), F.min("doc_id").alias("doc_id"))
 
-    index = described.select(F.explode("keys").alias("key"), "node")
+    # Copies of a text are one row in the index. Only their keys are shuffled for that.
+    copied = cut_lineage(described.where("node <> 0").groupBy("node").count().where("count > 1").select("node"))
+    few = F.broadcast(copied) if copied.count() <= MAX_BROADCAST else copied
+    keyed = described.select("node", "keys")
+    single = keyed.join(few, "node", "left_anti").unionAll(keyed.join(few, "node", "left_semi").dropDuplicates(["node"]))
+    index = single.select(F.explode("keys").alias("key"), "node")
     on_key, whole = Window.partitionBy("key").orderBy("node"), Window.partitionBy("key")
     shared = index.withColumns({
         "before": F.lag("node").over(on_key), "first": F.min("node").over(whole), "last": F.max("node").over(whole),

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadscope.llm.collocations import find_collocations
 from leadscope.llm.contamination import find_contamination, is_contaminated
 from leadscope.llm.frames import in_training_fold
+from leadscope.llm.language_id import identify_language, learn_profiles
 from leadscope.llm.licences import find_licences
 from leadscope.llm.mixing import count_words, mix_sources
 from leadscope.llm.page_text import extract_text
@@ -114,3 +116,16 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of the ids; the rest is held out for measuring."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = identify_language(docs, learn_profiles(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest-knit phrases of each language."""
+    return find_collocations(_table(spark, data_dir, "documents").select("text", "lang"))

@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than their parts do, for each language.
 
-Texts are read twice. The first pass counts words and word pairs by hash; only those found
-``least`` times or more are marked in a filter of fixed size. The second pass counts the
-phrases whose words and pairs are all marked, by their text, so the counts are exact: a
-false mark costs time, never a result.
+Texts are read three times. The first pass counts words and word pairs by hash, the second
+longer phrases whose pairs are all frequent; what is found ``least`` times or more is marked
+in a filter of fixed size. The third pass counts the marked phrases by their text, so the
+counts are exact: a false mark costs time, never a result.
 
 Tasks count in a trie over hashed word ids whose leaves are sorted containers. A container
 that grows too large bursts into sixteen, and when a task holds too much, its largest
@@ -131,12 +131,14 @@ def _key(first: np.ndarray, second: np.ndarray, whole: np.ndarray) -> np.ndarray
     return (lead << _REST) | (whole >> np.uint64(PREFIX_BITS))
 
 
-def _word_keys(ids: np.ndarray) -> np.ndarray:
-    return _key(ids, mix(ids), ids)
-
-
-def _pair_keys(ids: np.ndarray) -> np.ndarray:
-    return _key(ids[:-1], ids[1:], mix(ids[:-1] * _STEP + ids[1:]))
+def _phrases(ids: np.ndarray, joined: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size, the key of the phrase that begins at each word, and whether its words are all joined."""
+    whole, solid = ids, np.ones(len(ids), bool)
+    for size in range(1, min(LONGEST, len(ids)) + 1):
+        if size > 1:
+            whole = mix(whole[:-1] * _STEP + ids[size - 1:])
+            solid = solid[:-1] & joined[size - 2:]
+        yield size, _key(ids[:len(whole)], ids[1:len(whole) + 1] if size > 1 else mix(ids), whole), solid
 
 
 def _counted(keys: np.ndarray) -> Run:
@@ -158,9 +160,20 @@ def _batch_chunks(batches) -> Iterator[tuple[Chunk, pa.Array]]:
             at += chunk.size
 
 
-def _count_pairs(batches) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of hashed words and pairs with their counts, one row for each prefix."""
+def _frequent_pairs(ids: np.ndarray, joined: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    pairs = [keys for size, keys, _ in _phrases(ids, joined) if size == 2]
+    return joined & _marked(pairs[0], bits) if pairs else joined
+
+
+def mark_frequent(docs: DataFrame, least: int, sizes: tuple[int, ...], bits: np.ndarray) -> np.ndarray:
+    """``bits`` and those of the hashed phrases of ``sizes`` words that occur ``least`` times or more.
+
+    Phrases of three words or more count only if all their pairs are marked already.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(bits)
+
     def rows(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
+        """One row for each prefix of a sorted run."""
         for run in runs:
             prefix = (run.keys >> _REST).astype(np.int32)
             cuts = np.append(np.flatnonzero(np.append(True, np.diff(prefix) != 0)), len(prefix))
@@ -170,32 +183,32 @@ def _count_pairs(batches) -> Iterator[pa.RecordBatch]:
                 "keys": pa.array([run.keys[a:b].tobytes() for a, b in parts], pa.binary()),
                 "counts": pa.array([run.counts[a:b].astype(np.int64).tobytes() for a, b in parts], pa.binary())})
 
-    trie = PhraseTrie()
-    for chunk, langs in _batch_chunks(batches):
-        _, found, ids, joined = _grams(chunk, _seeds(langs))
-        if len(found.start):
-            yield from rows(trie.add(_counted(np.concatenate([_word_keys(ids), _pair_keys(ids)[joined]]))))
-    yield from rows(trie.rest())
-
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        trie = PhraseTrie()
+        for chunk, langs in _batch_chunks(batches):
+            _, _, ids, joined = _grams(chunk, _seeds(langs))
+            if max(sizes) > 2:
+                joined = _frequent_pairs(ids, joined, held.value)
+            keys = [keys[solid] for size, keys, solid in _phrases(ids, joined) if size in sizes]
+            if sum(map(len, keys)):
+                yield from rows(trie.add(_counted(np.concatenate(keys))))
+        yield from rows(trie.rest())
 
-def frequent_filter(docs: DataFrame, least: int) -> np.ndarray:
-    """Bits of all hashed words and pairs that occur ``least`` times or more in a language."""
     def frequent(table: pa.Table) -> pa.Table:
-        runs = [Run(np.frombuffer(k, np.uint64), np.frombuffer(c, np.int64))
-                for k, c in zip(table["keys"].to_pylist(), table["counts"].to_pylist())]
-        whole = merge(runs)
-        slot, bits = _slot(whole.keys[whole.counts >= least])
+        whole = merge([Run(np.frombuffer(k, np.uint64), np.frombuffer(c, np.int64))
+                       for k, c in zip(table["keys"].to_pylist(), table["counts"].to_pylist())])
+        slot, marks = _slot(whole.keys[whole.counts >= least])
         order = np.argsort(slot, kind="stable")
         slots, first = np.unique(slot[order], return_index=True)
-        merged = np.bitwise_or.reduceat(bits[order], first) if len(first) else bits
+        merged = np.bitwise_or.reduceat(marks[order], first) if len(first) else marks
         return pa.table({"slot": slots.astype(np.int32), "bits": merged.astype(np.uint64).view(np.int64)})
 
-    runs = docs.mapInArrow(_count_pairs, "prefix int, keys binary, counts binary")
+    runs = docs.mapInArrow(count, "prefix int, keys binary, counts binary")
     marked = runs.groupBy("prefix").applyInArrow(frequent, "slot int, bits long")
     found = marked.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
+    more = bits.copy()
+    more[found["slot"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+    return more
 
 
 def _slot(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +227,10 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     The row of size 0 holds the number of all words of the language. Takes ``text`` and ``lang``.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
-    held = docs.sparkSession.sparkContext.broadcast(frequent_filter(docs, least))
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    for sizes in ((1, 2), tuple(range(3, LONGEST + 1))):
+        bits = mark_frequent(docs, least, sizes, bits)
+    held = docs.sparkSession.sparkContext.broadcast(bits)
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
 
     def rows(run: Run) -> pa.RecordBatch:
@@ -233,15 +249,10 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
             if not len(found.start):
                 continue
             text = data.tobytes()
-            starts = _marked(_word_keys(ids), held.value)  # where a phrase of the present size may begin
-            pairs = _marked(_pair_keys(ids), held.value) & joined
-            whole = ids
-            for size in range(1, LONGEST + 1):
-                if size > 1:
-                    whole = mix(whole[:-1] * _STEP + ids[size - 1:])
-                    starts = starts[:-1] & pairs[size - 2:]
-                at = np.flatnonzero(starts)
-                keys = _key(ids[at], ids[np.minimum(at + 1, len(ids) - 1)] if size > 1 else mix(ids[at]), whole[at])
+            for size, keys, solid in _phrases(ids, _frequent_pairs(ids, joined, held.value)):
+                at = np.flatnonzero(solid)
+                at = at[_marked(keys[at], held.value)]
+                keys = keys[at]
                 keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 at = at[first]
                 texts = np.empty(len(keys), object)

@@ -7,4 +7,4 @@ batch or as a stream, using DataFrames, Spark SQL, Spark ML and Structured
 Streaming.
 """
 
-__version__ = "0.1.2"
+__version__ = "0.2.0"

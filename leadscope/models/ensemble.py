@@ -1,162 +1,110 @@
-"""Boosted-tree ensemble: three weighting families times several seeds.
+"""Boosted-tree ensemble: three families times several seeds.
 
-Every member is a Spark ML ``GBTClassifier`` fitted on one cached vector
-table. The families differ in class weighting and leaf settings:
+The families differ in class weighting, regularisation and leaf limits:
 
-* ``a`` weights each class by (largest class count / its count);
-* ``b`` weights each class by n / (2 x its count) (balanced);
+* ``a`` weights each class by (largest class count / its count) and combines categories;
+* ``b`` weights each class by n / (2 x its count) and limits leaves and their rows;
 * ``c`` weights positives by a fixed factor.
 
-Members are fitted concurrently from driver threads: with small training
-tables a single fit is bound by job latency, not by executor cores, so
-several fits share the cluster well. Scores are the equal-weight mean of
-the members' positive-class probabilities.
+Members are independent fits over one binned table, so they run as concurrent jobs. Scores are
+the equal-weight mean of the members' positive-class probabilities.
 """
 
 from __future__ import annotations
 
+import sys
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadscope.models.boosting import BoostParams, Forest, Layout, fit_forest, probability
 from leadscope.operators.profiling import POSITIVE_BOOST
 
+# Tasks get this module's code with them, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Shared boosting settings of the final ensemble.
 TREES = 713
 MAX_DEPTH = 4
 LEARNING_RATE = 0.11197039245696323
 SEEDS = [42, 43, 44]
-# Row subsampling per tree, so that members differing only in seed differ.
-SUBSAMPLING_RATE = 0.8
-
-FAMILIES = {
-    "a": {"weighting": "max_ratio", "min_instances_per_node": 1, "feature_subset": "all"},
-    "b": {"weighting": "balanced", "min_instances_per_node": 19, "feature_subset": "0.8"},
-    "c": {"weighting": "positive_boost", "min_instances_per_node": 6, "feature_subset": "all"},
-}
-
-
-@dataclass
-class BoostParams:
-    """Settings of one member fit."""
-
-    trees: int = TREES
-    max_depth: int = MAX_DEPTH
-    learning_rate: float = LEARNING_RATE
-    min_instances_per_node: int = 1
-    feature_subset: str = "all"
-    weighting: str | None = None
+# Rows per tree, so that members differing only in seed differ.
+ROW_SHARE = 0.8
+
+
+@dataclass(frozen=True)
+class Family:
+    """Class weighting of a family and its fit settings."""
+
+    weighting: str | None
+    params: BoostParams
     positive_weight: float = POSITIVE_BOOST
-    subsampling_rate: float = SUBSAMPLING_RATE
-    max_bins: int = 32
-    extra: dict = field(default_factory=dict)
-
-
-def with_class_weights(vectors: DataFrame, scheme: str | None, positive_weight: float = POSITIVE_BOOST,
-                       label: str = "target") -> DataFrame:
-    """Add ``weight`` for a weighting scheme; class counts are two numbers from one aggregate."""
-    if scheme is None:
-        return vectors.withColumn("weight", F.lit(1.0))
-    counts = {r[label]: r["n"] for r in vectors.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = float(sum(counts.values()))
-    if scheme == "max_ratio":
-        top = float(max(counts.values()))
-        weights = {k: top / v for k, v in counts.items()}
-    elif scheme == "balanced":
-        weights = {k: n / (2.0 * v) for k, v in counts.items()}
-    elif scheme == "positive_boost":
-        weights = {k: (positive_weight if k == 1 else 1.0) for k in counts}
-    else:
-        raise ValueError(f"unknown weighting scheme {scheme!r}")
-    w = F.lit(1.0)
-    for k, v in weights.items():
-        w = F.when(F.col(label) == k, F.lit(v)).otherwise(w)
-    return vectors.withColumn("weight", w)
-
-
-def family_params(family: str, trees: int = TREES, max_depth: int = MAX_DEPTH,
-                  learning_rate: float = LEARNING_RATE, max_bins: int = 32, **overrides) -> BoostParams:
-    f = FAMILIES[family]
-    p = BoostParams(trees=trees, max_depth=max_depth, learning_rate=learning_rate,
-                    min_instances_per_node=f["min_instances_per_node"], feature_subset=f["feature_subset"],
-                    weighting=f["weighting"], max_bins=max_bins)
-    for k, v in overrides.items():
-        setattr(p, k, v)
-    return p
-
-
-def fit_member(vectors: DataFrame, params: BoostParams, seed: int, label: str = "target") -> GBTClassificationModel:
-    """One boosted-tree classifier on a cached (features, label[, weight]) table."""
-    data = vectors if "weight" in vectors.columns else with_class_weights(vectors, params.weighting,
-                                                                           params.positive_weight, label)
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol=label, weightCol="weight", maxIter=params.trees,
-        maxDepth=params.max_depth, stepSize=params.learning_rate, seed=seed,
-        minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
-        subsamplingRate=params.subsampling_rate, maxBins=params.max_bins,
-        # Checkpoint the boosting state every 10 trees (into the session's checkpoint
-        # folder), so long fits keep a short lineage.
-        checkpointInterval=10)
-    return gbt.fit(data.withColumn(label, F.col(label).cast("double")))
-
-
-def fit_concurrently(tasks: list, fn, parallelism: int) -> list:
-    """Run ``fn(task)`` for each task on driver threads; results keep task order."""
-    if parallelism <= 1 or len(tasks) <= 1:
-        return [fn(t) for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+
+
+def families(trees: int = TREES, max_depth: int = MAX_DEPTH, learning_rate: float = LEARNING_RATE) -> dict[str, Family]:
+    """The three families with the settings of the final ensemble."""
+    shared = BoostParams(trees, max_depth, learning_rate, row_share=ROW_SHARE)
+    return {
+        "a": Family("max_ratio", replace(shared, l2=12.947138543838287, crossed=4)),
+        "b": Family("balanced", replace(shared, l2=0.0, leaves=52, min_rows=19)),
+        "c": Family("positive_boost", replace(shared, l2=0.8808020704774955, min_weight=6.0)),
+    }
+
+
+SINGLE = Family(None, BoostParams(TREES, MAX_DEPTH, LEARNING_RATE))
+
+
+def class_weights(counts: dict[int, int], family: Family) -> tuple[float, float]:
+    """Weights of negatives and positives, given the rows of each class."""
+    rows = [max(1, counts.get(k, 0)) for k in (0, 1)]
+    if family.weighting is None:
+        return 1.0, 1.0
+    if family.weighting == "positive_boost":
+        return 1.0, family.positive_weight
+    top = max(rows) if family.weighting == "max_ratio" else sum(rows) / 2
+    return top / rows[0], top / rows[1]
+
+
+def class_counts(rows: DataFrame) -> dict[int, int]:
+    return {r["target"]: r["count"] for r in rows.groupBy("target").count().collect()}
+
+
+def fit_member(rows: DataFrame, counts: dict[int, int], layout: Layout, family: Family, seed: int) -> DataFrame:
+    """The forest of one member, as a row that is fitted when it is read."""
+    return fit_forest(rows, sum(counts.values()), class_weights(counts, family), layout, family.params, seed)
+
+
+def run_together(tasks: list, fn, parallelism: int = 8) -> list:
+    """``fn`` of each task, run as concurrent jobs; results keep the order of the tasks."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         return list(pool.map(fn, tasks))
 
 
-@dataclass
-class Member:
-    family: str
-    seed: int
-    params: BoostParams
-    model: GBTClassificationModel
-
-
-def fit_ensemble(vectors: DataFrame, families: dict[str, BoostParams], seeds: list[int],
-                 parallelism: int = 9, label: str = "target") -> list[Member]:
-    """One member per (family, seed); each family's weights are computed once."""
-    weighted = {f: with_class_weights(vectors, p.weighting, p.positive_weight, label).cache()
-                for f, p in families.items()}
-    tasks = [(f, s) for f in families for s in seeds]
-
-    def fit(task):
-        f, s = task
-        return Member(f, s, families[f], fit_member(weighted[f], families[f], s, label))
-
-    members = fit_concurrently(tasks, fit, parallelism)
-    for w in weighted.values():
-        w.unpersist()
-    return members
-
-
-def positive_probability(model: GBTClassificationModel, vectors: DataFrame, out: str) -> DataFrame:
-    """``vectors`` plus the model's positive-class probability as ``out``."""
-    m = model.copy()
-    m.setProbabilityCol(f"_p_{out}").setRawPredictionCol(f"_raw_{out}").setPredictionCol(f"_pred_{out}")
-    scored = m.transform(vectors)
-    return scored.withColumn(out, vector_to_array(F.col(f"_p_{out}"))[1]).drop(
-        f"_p_{out}", f"_raw_{out}", f"_pred_{out}")
-
-
-def ensemble_scores(models: list[GBTClassificationModel], vectors: DataFrame, keep: list[str] | None = None,
-                    out: str = "score") -> DataFrame:
-    """Equal-weight mean of the members' positive-class probabilities."""
-    keep = keep if keep is not None else [c for c in vectors.columns if c != "features"]
-    df = vectors
-    names = []
-    for i, m in enumerate(models):
-        name = f"_m{i}"
-        df = positive_probability(m, df, name)
-        names.append(name)
-    total = F.lit(0.0)
-    for n in names:
-        total = total + F.col(n)
-    return df.select(*keep, (total / F.lit(float(len(names)))).alias(out))
+def member_probabilities(binned: DataFrame, forests: list[Forest], out: str = "members") -> DataFrame:
+    """``binned`` without its bins, plus each forest's positive-class probability as an array.
+
+    All forests are applied in one pass. They are sent to every task; their size depends on the
+    number of trees only.
+    """
+    held = binned.sparkSession.sparkContext.broadcast(forests)
+    keep = [c for c in binned.columns if c not in ("bins", "row_key")]
+
+    def score(batches):
+        for batch in batches:
+            codes = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(len(batch), -1)
+            scores = np.stack([probability(f.log_odds(codes)) for f in held.value], 1)
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], pa.array(list(scores), pa.list_(pa.float64()))],
+                                             [*keep, out])
+
+    kinds = ", ".join(f"{c} {binned.schema[c].dataType.simpleString()}" for c in keep)
+    return binned.mapInArrow(score, f"{kinds}, {out} array<double>")
+
+
+def mean_of(members: str) -> F.Column:
+    """Equal-weight mean of an array of probabilities."""
+    return F.aggregate(members, F.lit(0.0), lambda total, p: total + p) / F.size(members)

@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from leadscope.models.bundle import load_bundle, save_bundle
+from leadscope.models import ensemble as ens
+from leadscope.models.bundle import load_bundle, publish, published
 from leadscope.operators.event_features import Vocabulary, event_features
 from leadscope.plans import modeling, serving
 from leadscope.sources import tables
@@ -17,57 +18,68 @@ from leadscope.streaming import requests_stream as rs
 @pytest.fixture(scope="module")
 def small(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    bundle, n = modeling.train_bundle(spark, data_dir, version=1, seeds=[42, 43], trees=8)
-    return data_dir, bundle, n
+    path = modeling.train_bundle(spark, data_dir, version=1, seeds=[42, 43], families=ens.families(trees=8))
+    bundle = load_bundle(spark, path)
+    test = tables.distinct_leads(tables.read_test_leads(spark, data_dir))
+    feats = modeling.bundle_features(bundle, test, tables.read_events(spark, data_dir))
+    return data_dir, path, bundle, feats
 
 
 def test_bundle_shape(small):
-    _, bundle, n = small
-    assert n > 0
-    assert len(bundle.members) == 6
-    assert {m.family for m in bundle.members} == {"a", "b", "c"}
+    _, _, bundle, _ = small
+    assert [(m.family, m.seed) for m in bundle.members] == [(f, s) for f in "abc" for s in (42, 43)]
+    assert all(len(m.forest.root) == 8 and m.n_rows == bundle.members[0].n_rows > 0 for m in bundle.members)
     assert len(bundle.spec.features) == len(set(bundle.spec.features))
 
 
-def test_roundtrip_gives_identical_scores(spark, small):
-    data_dir, bundle, _ = small
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bundle"
-    save_bundle(spark, bundle, path)
+def test_members_survive_reload_and_differ_by_seed(spark, small):
+    _, path, bundle, feats = small
     loaded = load_bundle(spark.newSession(), path)
-    assert loaded.spec.features == bundle.spec.features and loaded.spec.categorical == bundle.spec.categorical
-    test = tables.distinct_leads(tables.read_test_leads(spark, data_dir))
-    ev = tables.read_events(spark, data_dir)
-    a = {r[0]: r[1] for r in modeling.score_leads(bundle, test, ev).collect()}
-    b = {r[0]: r[1] for r in modeling.score_leads(loaded, test, ev).collect()}
-    assert a == b and len(a) == test.count()
-    assert all(v is not None and 0.0 <= v <= 1.0 for v in a.values())
-
-
-def test_seeds_give_different_members(spark, small):
-    data_dir, bundle, _ = small
-    from leadscope.models.ensemble import positive_probability
-    from leadscope.models.features import model_features, vectorize
-    test = tables.distinct_leads(tables.read_test_leads(spark, data_dir))
-    feats = model_features(test, tables.read_events(spark, data_dir), Vocabulary.from_json(bundle.spec.vocab), 1)
-    vec = vectorize(feats, bundle.spec, bundle.vectorizer).cache()
-    a42 = next(m for m in bundle.members if m.family == "a" and m.seed == 42).model
-    a43 = next(m for m in bundle.members if m.family == "a" and m.seed == 43).model
-    s42 = [r["p"] for r in positive_probability(a42, vec, "p").orderBy("lead_id").collect()]
-    s43 = [r["p"] for r in positive_probability(a43, vec, "p").orderBy("lead_id").collect()]
-    assert s42 != s43
+    assert loaded.spec == bundle.spec
+    a = {r[0]: list(r[1]) for r in bundle.member_scores(feats).collect()}
+    b = {r[0]: list(r[1]) for r in loaded.member_scores(feats).collect()}
+    assert a == b and len(a) == feats.count()
+    assert all(0.0 <= p <= 1.0 for row in a.values() for p in row)
+    assert all([r[i] for r in a.values()] != [r[i + 1] for r in a.values()] for i in (0, 2, 4))
+    mean = {r[0]: r[1] for r in bundle.score(feats).collect()}
+    assert all(abs(mean[k] - sum(v) / len(v)) < 1e-12 for k, v in a.items())
 
 
 def test_scores_beat_base_rate_on_training_days(spark, small):
-    data_dir, bundle, _ = small
+    data_dir, _, bundle, _ = small
     from leadscope.operators import metrics
     train = tables.distinct_leads(tables.read_train_leads(spark, data_dir))
-    scored = modeling.score_leads(bundle, train, tables.read_events(spark, data_dir), out="score")
+    scored = bundle.score(modeling.bundle_features(bundle, train, tables.read_events(spark, data_dir)))
     joined = scored.join(train.select("lead_id", F.col("target").alias("label"), "assignment_date"), "lead_id")
     ap = metrics.daily_average_precision(joined, []).first()["daily_ap"]
     base = train.groupBy("assignment_date").agg(F.avg("target").alias("r")).agg(F.avg("r")).first()[0]
     assert ap > base
 
 
+def test_stopped_training_continues_with_saved_members(spark, data_root):
+    feats = tables.distinct_leads(tables.read_train_leads(spark, f"{data_root}/sf0.001"))
+    families, store = ens.families(trees=3), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = modeling.prepare_training(feats, Vocabulary(), 1, families, [42])
+    assert not modeling.fit_members(spark, first, store, "1", at_most=1)
+    # Other order and partitions, same leads: the saved member is used again.
+    again = modeling.prepare_training(feats.orderBy(F.desc("user_id")).repartition(5), Vocabulary(), 1, families, [42])
+    assert again.key == first.key
+    assert modeling.fit_members(spark, again, store, "2")
+    fitted = {r["family"]: r["fitted_in"] for r in modeling.saved_members(spark, again, store).collect()}
+    assert sorted(fitted.values()) == ["1", "2", "2"]
+    changed = feats.withColumn("target", F.when(F.col("lead_id") == feats.first()["lead_id"], 1 - F.col("target"))
+                               .otherwise(F.col("target")))
+    assert modeling.prepare_training(changed, Vocabulary(), 1, families, [42]).key != first.key
+
+
+def test_readers_find_the_last_complete_bundle(spark):
+    key = tempfile.mkdtemp(prefix="run-", dir="/tmp").rsplit("/", 1)[1]
+    assert published(spark, key) is None
+    publish(spark, key, "/bundles/one")
+    publish(spark, key, "/bundles/two")
+    assert published(spark, key) == "/bundles/two"
+
+
 def test_future_and_unknown_events_change_nothing(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     leads = tables.read_lead_keys(spark, data_dir)
@@ -84,22 +96,23 @@ def test_future_and_unknown_events_change_nothing(spark, data_root):
 
 
 def test_stream_equals_batch_and_survives_restart(spark, small):
-    data_dir, bundle, _ = small
+    data_dir, _, bundle, _ = small
     ev = tables.read_events(spark, data_dir)
     reqs = tables.read_requests(spark, data_dir)
-    expected = {(r[0], r[1]): r[3] for r in serving.score_requests(reqs, ev, bundle, stored_percentiles=True)[0]
+    expected = {(r[0], r[1]): r[3] for r in serving.score_requests(reqs, lambda _: ev, bundle, stored_percentiles=True)[0]
                 .collect()}
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{work}/src"
     times = sorted(r[0] for r in reqs.select("received_ts").collect())
     cut = times[len(times) // 2]
+    rs.write_snapshot(ev, f"{work}/events")
     reqs.filter(F.col("received_ts") < cut).coalesce(1).write.parquet(src)
-    q = rs.start_request_stream(spark, src, ev, bundle, f"{work}/out", f"{work}/cp")
+    q = rs.start_request_stream(spark, src, f"{work}/events", bundle, f"{work}/out", f"{work}/cp")
     q.awaitTermination()
     first = rs.stream_results(spark, f"{work}/out").count()
     # The second half arrives after a stop; the same checkpoint resumes the stream.
     reqs.filter(F.col("received_ts") >= cut).coalesce(1).write.mode("append").parquet(src)
-    q = rs.start_request_stream(spark, src, ev, bundle, f"{work}/out", f"{work}/cp")
+    q = rs.start_request_stream(spark, src, f"{work}/events", bundle, f"{work}/out", f"{work}/cp")
     q.awaitTermination()
     got = {(r[0], r[1]): r[3] for r in rs.stream_results(spark, f"{work}/out").collect()}
     raw = spark.read.parquet(f"{work}/out/scores").count()
@@ -113,10 +126,10 @@ def test_stream_equals_batch_and_survives_restart(spark, small):
 def test_stream_reads_a_file_and_a_folder_of_parts(spark, data_root, monkeypatch):
     """Every request reaches the scorer in both layouts of the table; the scorer is a stand-in."""
     scored = F.lit(0).alias("record_pos"), F.lit("lead").alias("lead_id"), F.lit(0.5).alias("conversion_probability")
-    monkeypatch.setattr(rs, "get_or_train_bundle", lambda *_: (None, 0))
+    monkeypatch.setattr(rs, "get_or_train_bundle", lambda *_: None)
     monkeypatch.setattr(rs, "score_requests", lambda batch, *_, **__: (
         batch.select("request_id", *scored), batch.limit(0), None))
-    monkeypatch.setattr(rs.tables, "read_events", lambda *_: None)
+    monkeypatch.setattr(rs, "write_snapshot", lambda *_: None)
     reqs = tables.read_requests(spark, f"{data_root}/sf0.001")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     reqs.repartition(3).write.parquet(f"{folder}/score_requests.parquet")

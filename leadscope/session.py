@@ -64,3 +64,12 @@ def cut_lineage(df):
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def release(*frames) -> None:
+    """Delete what ``cut_lineage`` stored for these frames. They, and frames that still read them, end with this."""
+    for df in frames:
+        stored = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        if stored.isDefined():
+            path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(stored.get())
+            path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

@@ -15,13 +15,17 @@ afterwards the nodes there that are still apart, and that have too few rare
 segments to have been found by those, are compared too. As similar sets share
 many segments, the rarest one that they share is among the first of both, so only
 those are compared there. A parity sketch of each set (an odd sketch) rules out
-most pairs without the sets. All pairs left are verified on the full sets, so no
-link is lost and none is wrong.
+most pairs without the sets: a short form of it where the nodes of a segment meet, so
+that edits of one text that have grown apart never become pairs, and the long form
+afterwards. All pairs left are verified on the full sets, so no link is lost and none is
+wrong.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer
 than five words has its whole word sequence as its one shingle.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from leadscope.llm.components import smallest_reachable
 from leadscope.llm.frames import small_batches
 from leadscope.llm.words import LOWER, NOT_SPACE, chunks, mix, window_hashes, words
-from leadscope.session import cut_lineage
+from leadscope.session import cut_lineage, release
 
 SHINGLE = 5
 #: Least set size of each band, and shingles in a segment at the band's upper end; 0: the whole set is one
@@ -41,6 +45,8 @@ _STARTS = np.array([s for s, _ in SCHEMES])
 FEW = 6
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 32
+#: Words of the short form, each the parity of every fourth word.
+SHORT_WORDS = [f"short{i}" for i in range(4)]
 #: Ids up to which a semi-join may broadcast them.
 MAX_BROADCAST = 4_000_000
 
@@ -123,6 +129,13 @@ def _describer(percent: int):
     return describe
 
 
+def _short_sketch() -> list[Column]:
+    """The sketch folded to four words; two sets differ in as many shingles as these in bits, too."""
+    step = len(SHORT_WORDS)
+    return [reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(at, SKETCH_WORDS, step)]).alias(name)
+            for at, name in enumerate(SHORT_WORDS)]
+
+
 def _may_link(a: str, b: str, sizes: Column, percent: int) -> Column:
     """Whether the sketches in columns ``a`` and ``b`` leave room for a link of sets with these sizes together."""
     differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS))
@@ -153,7 +166,10 @@ def _verifier(percent: int):
 
 
 def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough. One text of each node is read again for its set."""
+    """The pairs (a, b) whose sets are similar enough. One text of each node is read again for its set.
+
+    ``pairs`` and ``described`` are read several times, so they must be stored.
+    """
     def both(of: DataFrame, *columns: str) -> DataFrame:
         sides = [of.select(F.col("node").alias(n), *[F.col(c).alias(f"{c}_{n}") for c in columns]) for n in "ab"]
         return pairs.join(sides[0], "a").join(sides[1], "b")
@@ -162,7 +178,6 @@ def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent
         return pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
 
     spark = source.sparkSession
-    pairs = cut_lineage(pairs)
     sketches = described.select("node", "sketch", "n_shingles").join(needed(), "node", "left_semi").dropDuplicates(["node"])
     likely = both(sketches, "sketch", "n_shingles").where(
         _may_link("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"), percent))
@@ -221,6 +236,8 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
              .unionAll(later.select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")))
              .unionAll(later.select(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b")))
              .distinct())
+    pairs = cut_lineage(pairs)
+    release(shared)
     links = _verified(pairs, source, described, percent)
 
     # Rare keys find all links of a set that has enough of them. The others also ask on as many common keys as
@@ -237,11 +254,18 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # On each key, all pairs of different roots have a node outside the root that holds most nodes there.
     roots_on = placed.groupBy("key", "root").count().groupBy("key").agg(
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_roots")).where("n_roots > 1")
-    placed = cut_lineage(placed.join(roots_on, "key").select(
-        "key", "node", "size", "root", "asks", (F.col("root") != F.col("main")).alias("outside")))
+    placed = placed.join(roots_on, "key").select(
+        "key", "node", "size", "root", "asks", (F.col("root") != F.col("main")).alias("outside"))
+    # Only the asking nodes' sketches are shuffled, a few bytes each.
+    asking = placed.select("node").distinct()
+    short = described.select("node", *_short_sketch()).join(asking, "node", "left_semi").dropDuplicates(["node"])
+    placed = cut_lineage(placed.join(short, "node"))
+    release(common)
     rest = (_pairs(placed.where("asks and outside"), placed, percent)
             .unionAll(_pairs(placed.where("asks and not outside"), placed.where("outside"), percent)).distinct())
-    more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), source, described, percent)
+    rest = cut_lineage(rest.join(pairs, ["a", "b"], "left_anti"))
+    release(placed, pairs)
+    more = _verified(rest, source, described, percent)
     roots = smallest_reachable(links.unionAll(more))
 
     group = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
@@ -253,13 +277,16 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs on the same key whose sizes, and roots if given, allow a link; the left set is the larger."""
-    given = [c for c in ("node", "size", "root") if c in left.columns]
+    """Pairs on the same key whose sizes, roots and short sketches, if given, allow a link; the left set is the larger."""
+    given = [c for c in ("node", "size", "root", *SHORT_WORDS) if c in left.columns]
     left, right = (df.select("key", *[F.col(c).alias(f"{side}_{c}") for c in given])
                    for df, side in ((left, "l"), (right, "r")))
     fits = ((F.col("l_node") != F.col("r_node")) & (F.col("l_size") >= F.col("r_size"))
             & (100 * F.col("r_size") >= percent * F.col("l_size")))
     if "root" in given:
         fits &= F.col("l_root") != F.col("r_root")
+    if SHORT_WORDS[0] in given:
+        differing = sum(F.bit_count(F.col(f"l_{w}").bitwiseXOR(F.col(f"r_{w}"))) for w in SHORT_WORDS)
+        fits &= differing * (100 + percent) <= (100 - percent) * (F.col("l_size") + F.col("r_size"))
     return left.join(right, "key").where(fits).select(
         F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))

@@ -136,9 +136,9 @@ def _short_sketch() -> list[Column]:
             for at, name in enumerate(SHORT_WORDS)]
 
 
-def _may_link(a: str, b: str, sizes: Column, percent: int) -> Column:
-    """Whether the sketches in columns ``a`` and ``b`` leave room for a link of sets with these sizes together."""
-    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS))
+def _may_link(words: list[tuple[Column, Column]], sizes: Column, percent: int) -> Column:
+    """Whether two sketches, given word by word, leave room for a link of sets with these sizes together."""
+    differing = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in words)
     return differing * (100 + percent) <= (100 - percent) * sizes
 
 
@@ -178,10 +178,14 @@ def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent
         return pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
 
     spark = source.sparkSession
-    sketches = described.select("node", "sketch", "n_shingles").join(needed(), "node", "left_semi").dropDuplicates(["node"])
-    likely = both(sketches, "sketch", "n_shingles").where(
-        _may_link("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"), percent))
-    pairs = cut_lineage(likely.select("a", "b"))
+    # The short sketches rule out most pairs, so few pairs are shuffled with the long ones.
+    for sketch, names in ((_short_sketch(), SHORT_WORDS), ([F.col("sketch")], ["sketch"])):
+        sketches = (described.select("node", "n_shingles", *sketch).join(needed(), "node", "left_semi")
+                    .dropDuplicates(["node"]))
+        by_word = [(F.col(f"{n}_a"), F.col(f"{n}_b")) for n in names] if len(names) > 1 else [
+            (F.col("sketch_a")[i], F.col("sketch_b")[i]) for i in range(SKETCH_WORDS)]
+        pairs = cut_lineage(both(sketches, "n_shingles", *names).where(
+            _may_link(by_word, F.col("n_shingles_a") + F.col("n_shingles_b"), percent)).select("a", "b"))
     rows = described.select("node", "row").join(needed(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
     texts = _among(source, cut_lineage(rows.select("row").distinct()), "row")
     sets = texts.withColumn("_s", F.arrow_udf(_sets, "struct<node:long,shingles:array<long>>")("text")).select("_s.*")
@@ -286,7 +290,7 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     if "root" in given:
         fits &= F.col("l_root") != F.col("r_root")
     if SHORT_WORDS[0] in given:
-        differing = sum(F.bit_count(F.col(f"l_{w}").bitwiseXOR(F.col(f"r_{w}"))) for w in SHORT_WORDS)
-        fits &= differing * (100 + percent) <= (100 - percent) * (F.col("l_size") + F.col("r_size"))
+        fits &= _may_link([(F.col(f"l_{w}"), F.col(f"r_{w}")) for w in SHORT_WORDS],
+                          F.col("l_size") + F.col("r_size"), percent)
     return left.join(right, "key").where(fits).select(
         F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))

@@ -125,6 +125,22 @@ def last_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
                      {"last_ctx_seq": "missing", "last_src_slot": -1.0, "last_event_type": "missing"})
 
 
+LAST_EVENT_COLUMNS = ["last_ctx_seq", "last_src_slot", "last_event_type"]
+
+
+def last_context_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate of training leads by the context, slot and type of their last event."""
+    train = tables.distinct_leads(tables.read_train_leads(spark, data_dir)).select("lead_id", "target")
+    values = F.inline(F.array(*[F.struct(
+        F.lit(c).alias("feature"),
+        (F.lit(None).cast("string") if c == "last_src_slot" else F.col(c)).alias("text_value"),
+        (F.col(c) if c == "last_src_slot" else F.lit(None).cast("double")).alias("slot_value"))
+        for c in LAST_EVENT_COLUMNS]))
+    return (last_event_context(spark, data_dir).join(train, "lead_id").select("target", values)
+            .groupBy("feature", "text_value", "slot_value")
+            .agg(F.count("*").alias("n_leads"), F.avg("target").alias("target_rate")))
+
+
 def daily_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads of each assignment day ranked by decayed 24-hour activity before assignment."""
     leads, summary = _summary(spark, data_dir)
@@ -334,6 +350,15 @@ SELECT l.lead_id, coalesce(c, 'missing') AS last_ctx_seq, coalesce(s, -1) AS las
 FROM leads l LEFT JOIN s USING (lead_id)
 """
 
+LAST_CONTEXT_CONVERSION_SQL = f"""
+WITH x AS ({LAST_EVENT_CONTEXT_SQL}),
+t AS (SELECT lead_id, any_value(target) AS target FROM train_leads GROUP BY lead_id),
+v AS (SELECT 'last_ctx_seq' AS feature, last_ctx_seq AS text_value, NULL::DOUBLE AS slot_value, target FROM x JOIN t USING (lead_id)
+      UNION ALL SELECT 'last_event_type', last_event_type, NULL, target FROM x JOIN t USING (lead_id)
+      UNION ALL SELECT 'last_src_slot', NULL, last_src_slot, target FROM x JOIN t USING (lead_id))
+SELECT feature, text_value, slot_value, count(*) AS n_leads, avg(target) AS target_rate FROM v GROUP BY ALL
+"""
+
 DAILY_ACTIVITY_RANKING_SQL = HISTORY_CTE + """
 , s AS (SELECT lead_id, count(event_type) AS ev_cnt, count(event_type) FILTER (WHERE h <= 24) AS ev_c_1d,
                sum(exp(-ln(2) * h / 24)) AS d FROM h GROUP BY lead_id),

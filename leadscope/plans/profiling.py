@@ -18,7 +18,8 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, positive rate and date range of the training and test tables."""
-    return profiling.dataset_summary(tables.read_train_leads(spark, data_dir), tables.read_test_leads(spark, data_dir))
+    return profiling.dataset_summary(*[tables.read_all_lead_columns(spark, data_dir, name)
+                                       for name in ("train_leads", "test_leads")])
 
 
 def daily_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def split_user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values per training-lead column."""
-    return profiling.missing_share(_train(spark, data_dir))
+    return profiling.missing_share(tables.distinct_leads(tables.read_all_lead_columns(spark, data_dir, "train_leads")))
 
 
 def median_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,14 @@ def read_test_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, table_path(data_dir, "test_leads"), lead_schema(False))
 
 
+def read_all_lead_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``train_leads`` or ``test_leads`` with every column of the file, also those that no job knows by name."""
+    known = {f.name: f for f in lead_schema(name == "train_leads").fields}
+    path = table_path(data_dir, name)
+    stored = spark.read.parquet(path).schema.fields
+    return read_typed(spark, path, T.StructType([known.get(f.name, f) for f in stored]))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, table_path(data_dir, "lead_events"), EVENT_SCHEMA)
 

@@ -23,6 +23,7 @@ CASES = [
     (ev.decayed_activity, ev.DECAYED_ACTIVITY_SQL, ["lead_id"]),
     (ev.session_count, ev.SESSION_COUNT_SQL, ["lead_id"]),
     (ev.last_event_context, ev.LAST_EVENT_CONTEXT_SQL, ["lead_id"]),
+    (ev.last_context_conversion, ev.LAST_CONTEXT_CONVERSION_SQL, ["feature", "text_value", "slot_value"]),
     (ev.daily_activity_ranking, ev.DAILY_ACTIVITY_RANKING_SQL, ["lead_id"]),
     (ev.event_log_audit, ev.EVENT_LOG_AUDIT_SQL, None),
 ]

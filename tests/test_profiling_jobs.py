@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadscope.operators import profiling
 from leadscope.plans import profiling as pr
+from leadscope.plans import requests
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -62,3 +66,13 @@ def test_mann_whitney_example(spark):
     assert math.isclose(r["u"], 1.0)
     assert math.isclose(r["z"], 1.651049, abs_tol=1e-6)
     assert math.isclose(r["p_value"], 0.0987, abs_tol=1e-4)
+
+
+def test_columns_that_no_job_knows_are_profiled(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("train_leads", "test_leads"):
+        leads = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        leads.withColumn("campaign", F.when(F.col("is_weekend") == 1, "spring")).write.parquet(f"{folder}/{name}.parquet")
+    assert {r["n_columns"] for r in pr.dataset_summary(spark, folder).collect()} == {120, 119}
+    assert "campaign" in {r["column"] for r in pr.missing_share(spark, folder).collect()}
+    assert all("campaign" in json.loads(r["record"]) for r in requests.smoke_request_payload(spark, folder).collect())

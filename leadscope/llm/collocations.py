@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +142,14 @@ def _phrases(ids: np.ndarray, joined: np.ndarray) -> Iterator[tuple[int, np.ndar
         yield size, _key(ids[:len(whole)], ids[1:len(whole) + 1] if size > 1 else mix(ids), whole), solid
 
 
+def _by_prefix(run: Run) -> Iterator[tuple[int, Run]]:
+    """The part of a sorted run for each prefix that it holds."""
+    prefix = (run.keys >> _REST).astype(np.int32)
+    cuts = np.append(np.flatnonzero(np.append(True, np.diff(prefix) != 0)), len(prefix))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield int(prefix[a]), run.part(a, b)
+
+
 def _counted(keys: np.ndarray) -> Run:
     return Run(*np.unique(keys, return_counts=True))
 
@@ -175,13 +184,11 @@ def mark_frequent(docs: DataFrame, least: int, sizes: tuple[int, ...], bits: np.
     def rows(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
         """One row for each prefix of a sorted run."""
         for run in runs:
-            prefix = (run.keys >> _REST).astype(np.int32)
-            cuts = np.append(np.flatnonzero(np.append(True, np.diff(prefix) != 0)), len(prefix))
-            parts = list(zip(cuts[:-1], cuts[1:]))
+            prefixes, parts = zip(*_by_prefix(run))
             yield pa.RecordBatch.from_pydict({
-                "prefix": prefix[cuts[:-1]],
-                "keys": pa.array([run.keys[a:b].tobytes() for a, b in parts], pa.binary()),
-                "counts": pa.array([run.counts[a:b].astype(np.int64).tobytes() for a, b in parts], pa.binary())})
+                "prefix": pa.array(prefixes, pa.int32()),
+                "keys": pa.array([p.keys.tobytes() for p in parts], pa.binary()),
+                "counts": pa.array([p.counts.astype(np.int64).tobytes() for p in parts], pa.binary())})
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
@@ -231,21 +238,25 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     for sizes in ((1, 2), tuple(range(3, LONGEST + 1))):
         bits = mark_frequent(docs, least, sizes, bits)
     held = docs.sparkSession.sparkContext.broadcast(bits)
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
+    names = ["lang", "phrase", "size", "n"]
+    kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
+    schema = pa.schema([("prefix", pa.int32())] + [(c, pa.list_(k)) for c, k in zip(names, kinds)])
+
+    def row(prefix: int, found: list[tuple[str, str, int]], counts: list[int]) -> dict:
+        columns = [list(c) for c in zip(*found)] if len(found) else [[], [], []]
+        return dict(zip(["prefix", *names], [prefix, *columns, counts]))
 
     def rows(run: Run) -> pa.RecordBatch:
-        found = run.texts
-        return pa.RecordBatch.from_arrays([
-            pa.array([t[0] for t in found], pa.string()), pa.array([t[1] for t in found], pa.string()),
-            pa.array([t[2] for t in found], pa.int32()), pa.array(run.counts, pa.int64())], schema=schema)
+        return pa.RecordBatch.from_pylist([row(prefix, part.texts, part.counts.tolist())
+                                           for prefix, part in _by_prefix(run)], schema)
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         trie, totals = PhraseTrie(limit=1 << 20), {}
         for chunk, langs in _batch_chunks(batches):
-            names = langs.to_pylist()
+            of = langs.to_pylist()
             data, found, ids, joined = _grams(chunk, _seeds(langs))
             for doc, n in enumerate(np.bincount(found.doc, minlength=chunk.size).tolist()):
-                totals[names[doc]] = totals.get(names[doc], 0) + n
+                totals[of[doc]] = totals.get(of[doc], 0) + n
             if not len(found.start):
                 continue
             text = data.tobytes()
@@ -256,21 +267,23 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
                 keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 at = at[first]
                 texts = np.empty(len(keys), object)
-                texts[:] = [(names[d], " ".join(_GAP.split(text[a:b].decode())), size)
+                texts[:] = [(of[d], " ".join(_GAP.split(text[a:b].decode())), size)
                             for d, a, b in zip(found.doc[at].tolist(), found.start[at].tolist(),
                                                found.end[at + size - 1].tolist())]
                 for run in trie.add(Run(keys, counts, texts)):
                     yield rows(run)
         for run in trie.rest():
             yield rows(run)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array([""] * len(totals)),
-                                          pa.array([0] * len(totals), pa.int32()),
-                                          pa.array(list(totals.values()), pa.int64())], schema=schema)
+        yield pa.RecordBatch.from_pylist([row(-1, [(lang, "", 0) for lang in totals], list(totals.values()))], schema)
+
+    def merged(table: pa.Table) -> pa.Table:
+        held = pa.table([pc.list_flatten(table[c]) for c in names], names)
+        whole = held.group_by(names[:3]).aggregate([("n", "sum")]).rename_columns(names)
+        return whole.filter(pc.or_(pc.greater_equal(whole["n"], least), pc.equal(whole["size"], 0)))
 
     with small_batches(docs.sparkSession, 500):
-        counted = docs.mapInArrow(count, "lang string, phrase string, size int, n long")
-        return cut_lineage(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-                           .where((F.col("n") >= least) | (F.col("size") == 0)))
+        runs = docs.mapInArrow(count, "prefix int, lang array<string>, phrase array<string>, size array<int>, n array<long>")
+        return cut_lineage(runs.groupBy("prefix").applyInArrow(merged, "lang string, phrase string, size int, n long"))
 
 
 def find_collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:

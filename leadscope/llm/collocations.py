@@ -39,6 +39,8 @@ _GAP = re.compile("[ \t]+")
 #: Bits of a key that name its prefix, half from the first word and half from the second.
 PREFIX_BITS = 12
 _REST = np.uint64(64 - PREFIX_BITS)
+#: The filter needs the prefix and 32 more bits of a key; phrases alike in these share a mark.
+_UNUSED = np.uint64(64 - PREFIX_BITS - 32)
 #: Bits of the filter of frequent words and pairs: 8 MB.
 FILTER_BITS = 26
 _STEP = np.uint64(0x9E3779B97F4A7C13)
@@ -187,8 +189,8 @@ def mark_frequent(docs: DataFrame, least: int, sizes: tuple[int, ...], bits: np.
             prefixes, parts = zip(*_by_prefix(run))
             yield pa.RecordBatch.from_pydict({
                 "prefix": pa.array(prefixes, pa.int32()),
-                "keys": pa.array([p.keys.tobytes() for p in parts], pa.binary()),
-                "counts": pa.array([p.counts.astype(np.int64).tobytes() for p in parts], pa.binary())})
+                "keys": pa.array([(p.keys >> _UNUSED).astype(np.uint32).tobytes() for p in parts], pa.binary()),
+                "counts": pa.array([p.counts.astype(np.uint32).tobytes() for p in parts], pa.binary())})
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
@@ -202,9 +204,10 @@ def mark_frequent(docs: DataFrame, least: int, sizes: tuple[int, ...], bits: np.
         yield from rows(trie.rest())
 
     def frequent(table: pa.Table) -> pa.Table:
-        whole = merge([Run(np.frombuffer(k, np.uint64), np.frombuffer(c, np.int64))
+        whole = merge([Run(np.frombuffer(k, np.uint32), np.frombuffer(c, np.uint32).astype(np.int64))
                        for k, c in zip(table["keys"].to_pylist(), table["counts"].to_pylist())])
-        slot, marks = _slot(whole.keys[whole.counts >= least])
+        prefix = np.uint64(table["prefix"][0].as_py()) << _REST
+        slot, marks = _slot(prefix | (whole.keys[whole.counts >= least].astype(np.uint64) << _UNUSED))
         order = np.argsort(slot, kind="stable")
         slots, first = np.unique(slot[order], return_index=True)
         merged = np.bitwise_or.reduceat(marks[order], first) if len(first) else marks
@@ -219,7 +222,7 @@ def mark_frequent(docs: DataFrame, least: int, sizes: tuple[int, ...], bits: np.
 
 
 def _slot(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = mix(keys) >> np.uint64(64 - FILTER_BITS)
+    at = mix(keys >> _UNUSED) >> np.uint64(64 - FILTER_BITS)
     return (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
 
 

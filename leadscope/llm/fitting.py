@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def fit_in_one_task(sample: DataFrame, fit):
     """The object that ``fit`` makes of the whole ``sample``, an Arrow table.
 
-    The sample must have a bounded number of rows: one task reads them all. Only
+    Without rows ``fit`` gets None. The sample must have a bounded number of rows: one task reads them all. Only
     the fitted object reaches the driver.
     """
     def run(batches):
@@ -19,4 +19,5 @@ def fit_in_one_task(sample: DataFrame, fit):
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows))], pa.binary())], ["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions(*[F.col(c) for c in sample.columns])
-    return pickle.loads(ordered.mapInArrow(run, "model binary").first()["model"])
+    fitted = ordered.mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit(None)  # without rows Spark may run no task

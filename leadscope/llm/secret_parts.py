@@ -29,6 +29,23 @@ KINDS = [("assign", ASSIGN, 0, "secret", True), ("access", ACCESS, 1, "account",
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,role:string,strong:boolean>"
 _FAR = -(1 << 30)
+#: Lists grow by blocks of this many entries, so that an addition copies one block and not the whole list.
+_BLOCK = 512
+
+
+def _empty(kind: str) -> list[Column]:
+    return [F.array().cast(f"array<array<{kind}>>").alias("full"), F.array().cast(f"array<{kind}>").alias("block")]
+
+
+def _added(state: Column, items: Column) -> list[Column]:
+    """The list in ``state`` after adding ``items``."""
+    is_full = F.size(state["block"]) >= _BLOCK
+    return [F.when(is_full, F.concat(state["full"], F.array(state["block"]))).otherwise(state["full"]).alias("full"),
+            F.when(is_full, items).otherwise(F.concat(state["block"], items)).alias("block")]
+
+
+def _listed(state: Column) -> Column:
+    return F.flatten(F.concat(state["full"], F.array(state["block"])))
 
 
 def _spans(pieces: Column, kind: str, rank: int, role: str, strong: bool) -> Column:
@@ -45,12 +62,11 @@ def _spans(pieces: Column, kind: str, rank: int, role: str, strong: bool) -> Col
         span = F.struct(state["at"].alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind).alias("kind"), F.lit(role).alias("role"), F.lit(strong).alias("strong"))
         return F.struct(end.alias("at"), (~state["match"]).alias("match"),
-                        F.when(state["match"] & is_part(piece), F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
+                        *_added(state, F.when(state["match"] & is_part(piece), F.array(span)).otherwise(none)))
 
     none = F.array().cast(f"array<{_SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), none.alias("found"))
-    return F.when(F.size(pieces) > 1, F.aggregate(pieces, start, step, lambda s: s["found"])).otherwise(none)
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), *_empty(_SPAN))
+    return F.when(F.size(pieces) > 1, F.aggregate(pieces, start, step, _listed)).otherwise(none)
 
 
 def _near(parts: Column, reach: int, forward: bool) -> Column:
@@ -62,12 +78,12 @@ def _near(parts: Column, reach: int, forward: bool) -> Column:
         return F.struct(*[F.when(part["role"] == r, F.greatest(state[r], other)).otherwise(state[r]).alias(r)
                           for r in ("account", "secret")],
                         F.when(part["strong"], F.greatest(state["strong"], other)).otherwise(state["strong"])
-                        .alias("strong"), F.concat(state["out"], F.array(seen)).alias("out"))
+                        .alias("strong"), *_added(state, F.array(seen)))
 
-    none = F.array().cast("array<struct<account:boolean,secret:boolean,inside:boolean>>")
-    start = F.struct(*[F.lit(_FAR).alias(c) for c in ("account", "secret", "strong")], none.alias("out"))
+    start = F.struct(*[F.lit(_FAR).alias(c) for c in ("account", "secret", "strong")],
+                     *_empty("struct<account:boolean,secret:boolean,inside:boolean>"))
     return F.aggregate(parts if forward else F.reverse(parts), start, step,
-                       lambda s: s["out"] if forward else F.reverse(s["out"]))
+                       lambda s: _listed(s) if forward else F.reverse(_listed(s)))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataFrame:
@@ -102,9 +118,10 @@ def redact(text: Column, secrets: Column) -> Column:
         fresh = s["start"] >= state["at"]
         kept = F.substring(text, state["at"] + 1, s["start"] - state["at"])
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], kept, F.lit("["), s["kind"], F.lit("]")))
-                        .otherwise(state["out"]).alias("out"))
+                        *_added(state, F.when(fresh, F.array(F.concat(kept, F.lit("["), s["kind"], F.lit("]"))))
+                                .otherwise(F.array().cast("array<string>"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cut = F.aggregate(secrets, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), *_empty("string"))
+    cut = F.aggregate(secrets, start, step, lambda s: F.concat(
+        F.array_join(_listed(s), ""), F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(secrets) > 0, cut).otherwise(text)

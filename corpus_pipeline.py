@@ -7,7 +7,10 @@ sources are mixed to their target weights. Each stage is a function of
 the result of all stages but the last, which adds ``copies``.
 
 Rows are told apart by id and text together, so repeated or missing ids are fine.
-Exact repeats of a row count as copies of one document.
+Exact repeats of a row count as copies of one document. Further columns of any name
+are carried along unchanged. Documents with a null or empty text are neither toxic,
+copies, contaminated nor secret-bearing: they stay until the mix, which takes no
+document without words.
 """
 
 from __future__ import annotations
@@ -23,7 +26,12 @@ from leadscope.llm.shingle_join import near_copy_groups
 from leadscope.llm.toxicity import score_toxicity, train_toxicity_model
 from leadscope.session import new_output_dir
 
-_ROW = "__row"
+_ROW, _DOC = "__row", "__doc"
+
+
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns beside the whole document, so that results can't overwrite columns of their names."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(_DOC))
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
@@ -34,7 +42,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that are more likely clean than toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train_toxicity_model(docs, labels, in_training_fold(F.col("doc_id")))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return score_toxicity(_packed(docs, "text"), model).where("score < 0.5").select(f"{_DOC}.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,21 +55,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark passages are no notable part."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where(~is_contaminated()).select(*docs.columns)
+    found = find_contamination(_packed(docs, "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.where(~is_contaminated()).select(f"{_DOC}.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with credentials replaced by their kind."""
-    found = find_secrets(docs)
-    changed = F.size("secrets") > 0
-    safe = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return safe.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-                           ).select(*docs.columns)
+    found = find_secrets(_packed(docs, "text"))
+    safe = redact(F.col("text"), F.col("secrets"))
+    length = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col(f"{_DOC}.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": length}
+    return found.withColumn("text", safe).select(
+        *[changed.get(c, F.col(f"{_DOC}.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with the number of copies of each."""
+    """The documents in the mix, with the number of copies of each; a column ``copies`` is replaced."""
+    docs = docs.drop("copies")
     keyed = _with_row_key(docs)
     mix = mix_sources(keyed.select(F.col(_ROW).alias("doc_id"), "source", count_words(F.col("text")).alias("size")))
     copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias(_ROW)).agg(F.sum("copies").alias("copies"))

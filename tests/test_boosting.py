@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from leadscope.models import boosting
 from leadscope.models.boosting import BoostParams, Forest, Layout, boost, fit_forest, probability
 
 LAYOUT = Layout([10, 6, 8, 1], [False, False, True, False], [1, 1, 1, 1])
@@ -72,3 +73,26 @@ def test_rows_of_one_class_and_no_rows(data):
     assert (probability(same.log_odds(codes)) < 1e-6).all()
     none = boost(codes[:0], target[:0], keys[:0], (1.0, 1.0), LAYOUT, BoostParams(3, 3, 0.1), 1)
     assert (probability(none.log_odds(codes)) == 0.5).all()
+
+
+@pytest.mark.parametrize("most", [8, 64, 2048])
+def test_joined_features_have_the_sums_of_each_feature(data, monkeypatch, most):
+    codes, target, _ = data
+    monkeypatch.setattr(boosting, "MOST_COMBINED", most)
+    splitter = boosting._Splitter(codes, LAYOUT, BoostParams(1, 1, 0.1, min_rows=2), lambda sums: sums)
+    nodes, stats = [np.arange(0, 600, 3), np.arange(1, 600, 2)], np.stack([target * 5.0, np.arange(600.0)])
+    for found, rows in zip(splitter.sums(nodes, stats), nodes):
+        for sums, values in zip(found, [*stats, np.ones(600)]):
+            each = [np.bincount(codes[rows, f], values[rows], LAYOUT.sizes[f]) for f in range(3)]
+            assert (sums == np.concatenate(each)).all()
+
+
+def test_a_fit_in_one_task_waits_for_no_other(spark, data):
+    """300,000 rows by their count; a task that exchanged its sums would wait a second each time."""
+    codes, target, keys = data
+    table = spark.createDataFrame([(int(k), int(t), bytes(c)) for k, t, c in zip(keys, target, codes)],
+                                  "row_key long, target int, bins binary").repartition(4).checkpoint()
+    fit = fit_forest(table, 300_000, (1.0, 1.0), LAYOUT, BoostParams(3, 2, 0.1), 1)
+    plan = fit._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert len(Forest.from_row(fit.collect()[0]).root) == 3

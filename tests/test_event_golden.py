@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from leadscope.models.features import fit_vectorizer, prepare
+from leadscope.models.features import bin_features, learn_bins
 from leadscope.operators.event_features import Vocabulary, event_features
 
 T = dt.datetime
@@ -89,7 +89,7 @@ def test_every_type_and_context_changes_a_feature(spark):
 
 
 def test_rare_levels_stay_apart(spark):
-    df = spark.createDataFrame([(f"level {i:02}",) for i in range(60)], "kind string")
-    spec, _ = fit_vectorizer(df, ["kind"], ["kind"], 1, Vocabulary())
+    df = spark.createDataFrame([(f"lead {i}", f"level {i:02}") for i in range(60)], "lead_id string, kind string")
+    spec = learn_bins(df, ["kind"], ["kind"], 1, Vocabulary())
     assert len(spec.levels["kind"]) == 32
-    assert prepare(df, spec).distinct().count() > 40
+    assert bin_features(df, spec).select("bins").distinct().count() > 40

@@ -22,20 +22,25 @@ def _leads_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return tables.read_lead_keys(spark, data_dir), tables.read_events(spark, data_dir)
 
 
-def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stats(spark: SparkSession, data_dir: str, kinds: list[str]) -> DataFrame:
     leads, events = _leads_and_events(spark, data_dir)
-    return activity.history_stats(history.point_in_time_history(leads, events))
+    return activity.history_stats(history.point_in_time_history(leads, events), kinds)
 
 
-def _summary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _summary(spark: SparkSession, data_dir: str, kinds: list[str]) -> tuple[DataFrame, DataFrame]:
+    """All leads, and the summary of those with history as far as statistics of these kinds give it."""
     leads, events = _leads_and_events(spark, data_dir)
-    stats = activity.history_stats(history.point_in_time_history(leads, events))
+    stats = activity.history_stats(history.point_in_time_history(leads, events), kinds)
     return leads, activity.lead_summary(stats)
 
 
-def _per_lead(spark: SparkSession, data_dir: str, columns: list[str], defaults: dict | None = None) -> DataFrame:
-    """Selected summary columns for every lead; leads without history get defaults (0)."""
-    leads, summary = _summary(spark, data_dir)
+def _per_lead(spark: SparkSession, data_dir: str, columns: list[str], defaults: dict | None = None,
+              kinds: list[str] = activity.FACET_KINDS) -> DataFrame:
+    """Selected summary columns for every lead; leads without history get defaults (0).
+
+    ``kinds`` are the statistics that the columns come from; the history is grouped by no others.
+    """
+    leads, summary = _summary(spark, data_dir, kinds)
     joined = leads.select("lead_id").join(summary.select("lead_id", *columns), "lead_id", "left")
     defaults = defaults or {}
     return joined.select("lead_id", *[F.coalesce(F.col(c), F.lit(defaults.get(c, 0))).alias(c) for c in columns])
@@ -60,17 +65,17 @@ def point_in_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows per lead, event type and look-back window."""
-    return activity.window_type_counts(_stats(spark, data_dir))
+    return activity.window_type_counts(_stats(spark, data_dir, ["event_type"]))
 
 
 def type_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours since each lead's latest history event of each type."""
-    return activity.type_recency(_stats(spark, data_dir))
+    return activity.type_recency(_stats(spark, data_dir, ["event_type"]))
 
 
 def context_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each screen context in each lead's history."""
-    return activity.context_shares(_stats(spark, data_dir))
+    return activity.context_shares(_stats(spark, data_dir, ["ctx_seq"]))
 
 
 def history_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +148,7 @@ def last_context_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads of each assignment day ranked by decayed 24-hour activity before assignment."""
-    leads, summary = _summary(spark, data_dir)
+    leads, summary = _summary(spark, data_dir, activity.FACET_KINDS)
     per_lead = (leads.select("lead_id", "assignment_date")
                 .join(summary.select("lead_id", "ev_cnt", "ev_c_1d", "ev_decay_sum_24h"), "lead_id", "left")
                 .select("assignment_date", "lead_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from leadscope.operators import activity, history
 from leadscope.sources import tables
 
@@ -36,3 +38,15 @@ def test_large_lead_side_is_shuffled_not_broadcast(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large or "ShuffledHashJoin" in large
+
+
+def test_statistics_hold_only_what_their_kind_is_asked_for(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    stats = activity.value_stats(history.point_in_time_history(
+        tables.read_lead_keys(spark, data_dir), tables.read_events(spark, data_dir)))
+    filled = {r["kind"]: r for r in stats.groupBy("kind").agg(
+        *[F.count(c).alias(c) for c in ("min_h", "max_h", "min_ts", "max_key")]).collect()}
+    assert {k for k, r in filled.items() if r["min_h"]} == {"all", "event_type"}
+    assert {k for k, r in filled.items() if r["max_h"]} == {"all"}
+    assert {k for k, r in filled.items() if r["min_ts"]} == {"gap_bucket"}
+    assert {k for k, r in filled.items() if r["max_key"]} == {"event_type", "ctx_seq", "src_slot"}

@@ -106,7 +106,7 @@ def modal_slot_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 when any history event falls inside each look-back window."""
-    return _per_lead(spark, data_dir, [f"ev_has_{label}" for label, _ in activity.WINDOWS])
+    return _per_lead(spark, data_dir, [f"ev_has_{label}" for label, _ in activity.WINDOWS], kinds=["all"])
 
 
 def type_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:

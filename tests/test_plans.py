@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from leadscope.operators import activity, history
+from leadscope.plans import events as event_jobs
 from leadscope.sources import tables
 
 
@@ -40,6 +41,12 @@ def test_large_lead_side_is_shuffled_not_broadcast(spark, data_root):
     assert "SortMergeJoin" in large or "ShuffledHashJoin" in large
 
 
+def test_history_is_grouped_only_by_what_a_job_needs(spark, data_root):
+    """One row per lead is enough for flags, sums and prices; sessions need buckets, but no copies of the events."""
+    for name in ("window_activity_flags",):
+        assert "Generate" not in _plan(getattr(event_jobs, name)(spark, f"{data_root}/sf0.01")), name
+
+
 def test_statistics_hold_only_what_their_kind_is_asked_for(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     stats = activity.value_stats(history.point_in_time_history(

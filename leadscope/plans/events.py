@@ -148,7 +148,7 @@ def last_context_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads of each assignment day ranked by decayed 24-hour activity before assignment."""
-    leads, summary = _summary(spark, data_dir, activity.FACET_KINDS)
+    leads, summary = _summary(spark, data_dir, ["all", "event_type"])
     per_lead = (leads.select("lead_id", "assignment_date")
                 .join(summary.select("lead_id", "ev_cnt", "ev_c_1d", "ev_decay_sum_24h"), "lead_id", "left")
                 .select("assignment_date", "lead_id",

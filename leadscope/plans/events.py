@@ -127,7 +127,8 @@ def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest non-null context, slot and type of each history, column by column."""
     return _per_lead(spark, data_dir, ["last_ctx_seq", "last_src_slot", "last_event_type"],
-                     {"last_ctx_seq": "missing", "last_src_slot": -1.0, "last_event_type": "missing"})
+                     {"last_ctx_seq": "missing", "last_src_slot": -1.0, "last_event_type": "missing"},
+                     ["event_type", "ctx_seq", "src_slot"])
 
 
 LAST_EVENT_COLUMNS = ["last_ctx_seq", "last_src_slot", "last_event_type"]

@@ -116,7 +116,8 @@ def type_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decayed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decayed activity with 24 h and 168 h half-lives and their ratio."""
-    return _per_lead(spark, data_dir, ["ev_decay_sum_24h", "ev_decay_sum_168h", "decay_momentum_ratio"])
+    return _per_lead(spark, data_dir, ["ev_decay_sum_24h", "ev_decay_sum_168h", "decay_momentum_ratio"],
+                     kinds=["all"])
 
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def window_activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of seven named event types among each lead's typed history events."""
-    return _per_lead(spark, data_dir, [f"ratio_{t}_to_total" for t in activity.RATIO_TYPES])
+    return _per_lead(spark, data_dir, [f"ratio_{t}_to_total" for t in activity.RATIO_TYPES],
+                     kinds=["all", "event_type"])
 
 
 def decayed_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def modal_slot_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modal slot and context of each history, their shares and distinct counts."""
     return _per_lead(spark, data_dir,
                      ["slot_mode", "slot_mode_ratio", "slot_nunique", "ctx_mode", "ctx_mode_ratio", "ctx_nunique"],
-                     {"ctx_mode": "0"})
+                     {"ctx_mode": "0"}, ["all", "ctx_seq", "src_slot"])
 
 
 def window_activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:

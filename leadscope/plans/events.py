@@ -123,7 +123,7 @@ def decayed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per history, split by gaps of more than six hours."""
-    return _per_lead(spark, data_dir, ["n_sessions"])
+    return _per_lead(spark, data_dir, ["n_sessions"], kinds=["gap_bucket"])
 
 
 def last_event_context(spark: SparkSession, data_dir: str) -> DataFrame:

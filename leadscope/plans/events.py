@@ -94,7 +94,8 @@ def event_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation, max and min of the item log prices in each history."""
-    return _per_lead(spark, data_dir, ["ev_price_mean", "ev_price_std", "ev_price_max", "ev_price_min"])
+    return _per_lead(spark, data_dir, ["ev_price_mean", "ev_price_std", "ev_price_max", "ev_price_min"],
+                     kinds=["all"])
 
 
 def modal_slot_context(spark: SparkSession, data_dir: str) -> DataFrame:

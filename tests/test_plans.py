@@ -43,7 +43,7 @@ def test_large_lead_side_is_shuffled_not_broadcast(spark, data_root):
 
 def test_history_is_grouped_only_by_what_a_job_needs(spark, data_root):
     """One row per lead is enough for flags, sums and prices; sessions need buckets, but no copies of the events."""
-    for name in ("window_activity_flags", "decayed_activity", "session_count"):
+    for name in ("window_activity_flags", "decayed_activity", "session_count", "event_price_stats"):
         assert "Generate" not in _plan(getattr(event_jobs, name)(spark, f"{data_root}/sf0.01")), name
 
 

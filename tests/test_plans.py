@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from leadscope.operators import activity, history
+from leadscope.operators import activity, event_features, history
 from leadscope.plans import events as event_jobs
 from leadscope.sources import tables
 
@@ -57,3 +57,25 @@ def test_statistics_hold_only_what_their_kind_is_asked_for(spark, data_root):
     assert {k for k, r in filled.items() if r["max_h"]} == {"all"}
     assert {k for k, r in filled.items() if r["min_ts"]} == {"gap_bucket"}
     assert {k for k, r in filled.items() if r["max_key"]} == {"event_type", "ctx_seq", "src_slot"}
+
+
+def test_events_are_shuffled_once_for_all_statistics(spark, data_root):
+    """Gathered by lead, the history is grouped in place, by values as well as by lead."""
+    data_dir = f"{data_root}/sf0.001"
+    stats = activity.history_stats(history.point_in_time_history(
+        tables.read_lead_keys(spark, data_dir), tables.read_events(spark, data_dir), by_lead=True))
+    above_events = _plan(stats).split("BroadcastHashJoin")[0]
+    assert "HashAggregate" in above_events and "Exchange" not in above_events
+
+
+def test_large_and_small_histories_have_the_same_statistics(spark, data_root, monkeypatch):
+    """Whether a lead counts as large only decides how its events are summed up."""
+    data_dir = f"{data_root}/sf0.001"
+    leads, events = tables.read_lead_keys(spark, data_dir), tables.read_events(spark, data_dir)
+    columns = ["lead_id", "kind", "text", "num", "n", "win_7d", "max_key", "new_session"]
+    want = activity.history_stats(history.point_in_time_history(leads, events)).select(columns)
+    assert want.count() > 0
+    for share in (0.02, 0.5):
+        monkeypatch.setattr(event_features, "LARGE_SHARE", share)
+        got = event_features.event_stats(leads, events).select(columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -27,20 +27,21 @@ def _stats(spark: SparkSession, data_dir: str, kinds: list[str]) -> DataFrame:
     return activity.history_stats(history.point_in_time_history(leads, events), kinds)
 
 
-def _summary(spark: SparkSession, data_dir: str, kinds: list[str]) -> tuple[DataFrame, DataFrame]:
+def _summary(spark: SparkSession, data_dir: str, kinds: list[str],
+             splits: tuple[str, ...] = ("train", "test")) -> tuple[DataFrame, DataFrame]:
     """All leads, and the summary of those with history as far as statistics of these kinds give it."""
-    leads, events = _leads_and_events(spark, data_dir)
+    leads, events = tables.read_lead_keys(spark, data_dir, splits), tables.read_events(spark, data_dir)
     stats = activity.history_stats(history.point_in_time_history(leads, events), kinds)
     return leads, activity.lead_summary(stats)
 
 
 def _per_lead(spark: SparkSession, data_dir: str, columns: list[str], defaults: dict | None = None,
-              kinds: list[str] = activity.FACET_KINDS) -> DataFrame:
+              kinds: list[str] = activity.FACET_KINDS, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
     """Selected summary columns for every lead; leads without history get defaults (0).
 
     ``kinds`` are the statistics that the columns come from; the history is grouped by no others.
     """
-    leads, summary = _summary(spark, data_dir, kinds)
+    leads, summary = _summary(spark, data_dir, kinds, splits)
     joined = leads.select("lead_id").join(summary.select("lead_id", *columns), "lead_id", "left")
     defaults = defaults or {}
     return joined.select("lead_id", *[F.coalesce(F.col(c), F.lit(defaults.get(c, 0))).alias(c) for c in columns])
@@ -129,9 +130,13 @@ def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest non-null context, slot and type of each history, column by column."""
+    return _last_events(spark, data_dir, ("train", "test"))
+
+
+def _last_events(spark: SparkSession, data_dir: str, splits: tuple[str, ...]) -> DataFrame:
     return _per_lead(spark, data_dir, ["last_ctx_seq", "last_src_slot", "last_event_type"],
                      {"last_ctx_seq": "missing", "last_src_slot": -1.0, "last_event_type": "missing"},
-                     ["event_type", "ctx_seq", "src_slot"])
+                     ["event_type", "ctx_seq", "src_slot"], splits)
 
 
 LAST_EVENT_COLUMNS = ["last_ctx_seq", "last_src_slot", "last_event_type"]
@@ -145,7 +150,7 @@ def last_context_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(None).cast("string") if c == "last_src_slot" else F.col(c)).alias("text_value"),
         (F.col(c) if c == "last_src_slot" else F.lit(None).cast("double")).alias("slot_value"))
         for c in LAST_EVENT_COLUMNS]))
-    return (last_event_context(spark, data_dir).join(train, "lead_id").select("target", values)
+    return (_last_events(spark, data_dir, ("train",)).join(train, "lead_id").select("target", values)
             .groupBy("feature", "text_value", "slot_value")
             .agg(F.count("*").alias("n_leads"), F.avg("target").alias("target_rate")))
 

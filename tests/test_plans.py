@@ -79,3 +79,7 @@ def test_large_and_small_histories_have_the_same_statistics(spark, data_root, mo
         monkeypatch.setattr(event_features, "LARGE_SHARE", share)
         got = event_features.event_stats(leads, events).select(columns)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_conversion_by_last_event_reads_the_history_of_training_leads_only(spark, data_root):
+    assert "test_leads.parquet" not in _plan(event_jobs.last_context_conversion(spark, f"{data_root}/sf0.001"))

@@ -96,3 +96,13 @@ def test_a_fit_in_one_task_waits_for_no_other(spark, data):
     plan = fit._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert len(Forest.from_row(fit.collect()[0]).root) == 3
+
+
+def test_bins_without_rows_add_nothing(data):
+    codes = data[0]
+    codes = codes[(codes[:, 0] % 3 == 1) & (codes[:, 2] > 2)]
+    splitter = boosting._Splitter(codes, LAYOUT, BoostParams(1, 1, 0.1), lambda sums: sums)
+    stats = np.stack([np.arange(float(len(codes))), np.ones(len(codes))])
+    found = splitter.sums([np.arange(len(codes))], stats)[0]
+    for sums, values in zip(found, stats):
+        assert (sums == np.concatenate([np.bincount(codes[:, f], values, LAYOUT.sizes[f]) for f in range(3)])).all()

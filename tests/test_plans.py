@@ -68,6 +68,15 @@ def test_events_are_shuffled_once_for_all_statistics(spark, data_root):
     assert "HashAggregate" in above_events and "Exchange" not in above_events
 
 
+def test_stored_statistics_are_grouped_in_place_by_tasks_of_bounded_size(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    events = tables.read_events(spark, data_dir)
+    monkeypatch.setattr(event_features, "EVENTS_PER_TASK", -(-events.count() // 4))
+    stats = event_features.event_stats(tables.read_lead_keys(spark, data_dir), events)
+    assert stats.rdd.getNumPartitions() == 4
+    assert "Exchange" not in _plan(stats.groupBy("lead_id").count())
+
+
 def test_large_and_small_histories_have_the_same_statistics(spark, data_root, monkeypatch):
     """Whether a lead counts as large only decides how its events are summed up."""
     data_dir = f"{data_root}/sf0.001"

@@ -24,6 +24,7 @@ Null and empty texts have no shingles and link with nothing; a text of fewer
 than five words has its whole word sequence as its one shingle.
 """
 
+import zlib
 from functools import reduce
 
 import numpy as np
@@ -43,10 +44,14 @@ SCHEMES = [(1, 0), (8, 1), (16, 1), (32, 1), (64, 2), (128, 2)] + [(1 << k, 3.5)
 _STARTS = np.array([s for s, _ in SCHEMES])
 #: Nodes on one segment key up to which all pairs are formed.
 FEW = 6
+#: Bits of a segment key. The upper ones stay empty, so that the index takes less room when it is shuffled.
+KEY_BITS = np.uint64((1 << 48) - 2)
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 32
 #: Words of the short form, each the parity of every fourth word.
 SHORT_WORDS = [f"short{i}" for i in range(4)]
+#: Keys before its own that a node shows on a common key, so that two nodes which share many become a pair once.
+SHOWN = 8
 #: Ids up to which a semi-join may broadcast them.
 MAX_BROADCAST = 4_000_000
 
@@ -97,7 +102,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, i
             first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
             keys = np.add.reduceat(mix(shingles), first) + place[first]
         # The last bit tells apart the two bands in which a set may be indexed.
-        own_keys = mix(keys ^ mix(np.full(1, salt))) & ~np.uint64(1) | salt & np.uint64(1)
+        own_keys = mix(keys ^ mix(np.full(1, salt))) & KEY_BITS | salt & np.uint64(1)
         top = min(size, _STARTS[band + 1] - 1)  # no set of this band is larger
         differing = (100 - percent) * (size + top) // (100 + percent)
         out.append((own_keys, len(own_keys) - differing - 1 if load else 0))
@@ -142,25 +147,22 @@ def _may_link(words: list[tuple[Column, Column]], sizes: Column, percent: int) -
     return differing * (100 + percent) <= (100 - percent) * sizes
 
 
-def _sets(texts: pa.Array) -> pa.Array:
-    sets = list(shingle_sets(texts))
-    ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-    flat = np.concatenate([np.zeros(0, np.uint64), *sets]).astype(np.int64)
-    return pa.StructArray.from_arrays([pa.array([node_of(s) for s in sets], pa.int64()),
-                                       pa.ListArray.from_arrays(ends, pa.array(flat))], ["node", "shingles"])
+def _packed(texts: pa.Array) -> pa.Array:
+    return pa.array([zlib.compress(t.as_buffer(), 1) for t in texts], pa.binary())
 
 
 def _verifier(percent: int):
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
-        def rows(lists):
-            flat, ends = lists.flatten().to_numpy(), np.cumsum(np.append(0, lists.value_lengths().to_numpy()))
-            return [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        # A text is often in several pairs, so each one is cut into shingles once.
+        coded = pa.concat_arrays([left, right]).dictionary_encode()
+        texts = pa.array([zlib.decompress(t.as_buffer()) for t in coded.dictionary], pa.binary()).cast(pa.string())
+        sets, at = list(shingle_sets(texts)), coded.indices.to_numpy()
         out = []
-        for a, b in zip(rows(left), rows(right)):
-            both = np.concatenate((a, b))
+        for a, b in zip(at[:len(left)], at[len(left):]):
+            both = np.concatenate((sets[a], sets[b]))
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
+            out.append(100 * common >= percent * (len(both) - common))
         return pa.array(out, pa.bool_())
     return verify
 
@@ -168,6 +170,7 @@ def _verifier(percent: int):
 def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough. One text of each node is read again for its set.
 
+    The compressed texts are shuffled, not their sets, which take many times the room.
     ``pairs`` and ``described`` are read several times, so they must be stored.
     """
     def both(of: DataFrame, *columns: str) -> DataFrame:
@@ -177,21 +180,23 @@ def _verified(pairs: DataFrame, source: DataFrame, described: DataFrame, percent
     def needed() -> DataFrame:
         return pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
 
-    spark = source.sparkSession
+    spark, sizes = source.sparkSession, [F.col("n_shingles_a"), F.col("n_shingles_b")]
     # The short sketches rule out most pairs, so few pairs are shuffled with the long ones.
     for sketch, names in ((_short_sketch(), SHORT_WORDS), ([F.col("sketch")], ["sketch"])):
-        sketches = (described.select("node", "n_shingles", *sketch).join(needed(), "node", "left_semi")
-                    .dropDuplicates(["node"]))
+        sketches = _among(described.select("node", "n_shingles", *sketch), needed(), "node").dropDuplicates(["node"])
         by_word = [(F.col(f"{n}_a"), F.col(f"{n}_b")) for n in names] if len(names) > 1 else [
             (F.col("sketch_a")[i], F.col("sketch_b")[i]) for i in range(SKETCH_WORDS)]
         pairs = cut_lineage(both(sketches, "n_shingles", *names).where(
-            _may_link(by_word, F.col("n_shingles_a") + F.col("n_shingles_b"), percent)).select("a", "b"))
-    rows = described.select("node", "row").join(needed(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    texts = _among(source, cut_lineage(rows.select("row").distinct()), "row")
-    sets = texts.withColumn("_s", F.arrow_udf(_sets, "struct<node:long,shingles:array<long>>")("text")).select("_s.*")
-    sets = sets.dropDuplicates(["node"])  # rows may have the same id and text
-    similar = both(sets, "shingles").where(F.arrow_udf(_verifier(percent), "boolean")("shingles_a", "shingles_b"))
-    with small_batches(spark, 200):  # each row holds two whole sets
+            (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & _may_link(by_word, sum(sizes), percent)).select("a", "b"))
+    rows = cut_lineage(described.select("node", "row").join(needed(), "node", "left_semi")
+                       .groupBy("node").agg(F.min("row").alias("row")))
+    texts = _among(source, rows.select("row"), "row").select("row", F.arrow_udf(_packed, "binary")("text").alias("text"))
+    texts = texts.dropDuplicates(["row"])  # rows may have the same id and text
+    similar = both(rows, "row")
+    for n in "ab":
+        similar = similar.join(texts.select(F.col("row").alias(f"row_{n}"), F.col("text").alias(f"text_{n}")), f"row_{n}")
+    similar = similar.where(F.arrow_udf(_verifier(percent), "boolean")("text_a", "text_b"))
+    with small_batches(spark, 200):  # each row holds two whole texts
         return cut_lineage(similar.select("a", "b").distinct())
 
 
@@ -212,31 +217,32 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     kind = "struct<n_shingles:long,node:long,spare:long,sketch:array<long>,keys:array<long>>"
     described = source.withColumn("_d", F.arrow_udf(_describer(percent), kind)("text"))
     with small_batches(source.sparkSession, 1000):
-        described = cut_lineage(described.select("doc_id", "row", "_d.*"))
+        with_keys = cut_lineage(described.select("doc_id", "row", "_d.*"))
+    described = cut_lineage(with_keys.drop("keys"))
     nodes = described.where("node <> 0").groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("spare").alias("spare"), F.min("doc_id").alias("doc_id"))
 
     # Copies of a text are one row in the index. Only their keys are shuffled for that.
     copied = cut_lineage(described.where("node <> 0").groupBy("node").count().where("count > 1").select("node"))
     few = F.broadcast(copied) if copied.count() <= MAX_BROADCAST else copied
-    keyed = described.select("node", "keys")
+    keyed = with_keys.select("node", "keys")
     single = keyed.join(few, "node", "left_anti").unionAll(keyed.join(few, "node", "left_semi").dropDuplicates(["node"]))
     index = single.select(F.explode("keys").alias("key"), "node")
     on_key, whole = Window.partitionBy("key").orderBy("node"), Window.partitionBy("key")
-    shared = index.withColumns({
-        "before": F.lag("node").over(on_key), "first": F.min("node").over(whole), "last": F.max("node").over(whole),
-    }).where("first < last and (before is null or before < node)")
-    shared = cut_lineage(shared.select("key", "node", "first", "before").join(nodes.drop("doc_id"), "node"))
-    counts = shared.groupBy("key").agg(F.count("*").alias("n"))
-    rare = shared.join(counts.where(F.col("n") <= FEW), "key")
-    common = cut_lineage(shared.join(counts.where(F.col("n") > FEW), "key"))
+    shared = index.withColumns({"before": F.lag("node").over(on_key), "n": F.count("*").over(whole)}).where(
+        "n > 1 and (before is null or before < node)")
+    shared = cut_lineage(shared)
+    release(with_keys)
+    rare = shared.where(F.col("n") <= FEW)
+    together = rare.select("key", F.col("node").alias("a")).join(rare.select("key", F.col("node").alias("b")), "key")
+    common = cut_lineage(shared.where(F.col("n") > FEW).join(nodes.drop("doc_id"), "node"))
 
     # The star's centre is the node on most common keys: of edited copies, the one closest to the original.
     reach = common.groupBy("node").agg(F.count("*").alias("reach"))
     centres = common.join(reach, "node").groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("first"))
-    later = common.drop("first").join(centres, "key").where("node <> first").select(
+    later = common.join(centres, "key").where("node <> first").select(
         "node", "first", F.coalesce("before", "first").alias("before"))
-    pairs = (_pairs(rare, rare, percent)
+    pairs = (together.where("a < b").select("a", "b")
              .unionAll(later.select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")))
              .unionAll(later.select(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b")))
              .distinct())
@@ -251,7 +257,9 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     lacking = F.count("*").over(on_node) - F.col("spare")
     more_differing = F.floor(F.col("size") * ((100 - percent) ** 2 / (percent * (100 + percent)))) + 1
     roots = smallest_reachable(links)
-    placed = (common.withColumns({"place": F.row_number().over(on_node.orderBy("n", "key")), "lacking": lacking})
+    in_order = on_node.orderBy("n", "key")
+    placed = (common.withColumns({"place": F.row_number().over(in_order), "lacking": lacking,
+                                  "earlier": F.collect_list("key").over(in_order.rowsBetween(-SHOWN, -1))})
               .where(F.col("place") <= F.col("lacking") + more_differing)
               .withColumn("asks", F.col("place") <= F.col("lacking"))
               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -259,7 +267,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     roots_on = placed.groupBy("key", "root").count().groupBy("key").agg(
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_roots")).where("n_roots > 1")
     placed = placed.join(roots_on, "key").select(
-        "key", "node", "size", "root", "asks", (F.col("root") != F.col("main")).alias("outside"))
+        "key", "node", "size", "root", "asks", "earlier", (F.col("root") != F.col("main")).alias("outside"))
     # Only the asking nodes' sketches are shuffled, a few bytes each.
     asking = placed.select("node").distinct()
     short = described.select("node", *_short_sketch()).join(asking, "node", "left_semi").dropDuplicates(["node"])
@@ -281,16 +289,16 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs on the same key whose sizes, roots and short sketches, if given, allow a link; the left set is the larger."""
-    given = [c for c in ("node", "size", "root", *SHORT_WORDS) if c in left.columns]
-    left, right = (df.select("key", *[F.col(c).alias(f"{side}_{c}") for c in given])
+    """Pairs on the same key whose sizes, roots and short sketches allow a link; the left set is the larger.
+
+    Nodes that also share one of the ``earlier`` keys are a pair there.
+    """
+    left, right = (df.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "root", "earlier", *SHORT_WORDS)])
                    for df, side in ((left, "l"), (right, "r")))
+    by_word = [(F.col(f"l_{w}"), F.col(f"r_{w}")) for w in SHORT_WORDS]
     fits = ((F.col("l_node") != F.col("r_node")) & (F.col("l_size") >= F.col("r_size"))
-            & (100 * F.col("r_size") >= percent * F.col("l_size")))
-    if "root" in given:
-        fits &= F.col("l_root") != F.col("r_root")
-    if SHORT_WORDS[0] in given:
-        fits &= _may_link([(F.col(f"l_{w}"), F.col(f"r_{w}")) for w in SHORT_WORDS],
-                          F.col("l_size") + F.col("r_size"), percent)
+            & (100 * F.col("r_size") >= percent * F.col("l_size")) & (F.col("l_root") != F.col("r_root"))
+            & _may_link(by_word, F.col("l_size") + F.col("r_size"), percent)
+            & ~F.arrays_overlap("l_earlier", "r_earlier"))
     return left.join(right, "key").where(fits).select(
         F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))
